@@ -26,6 +26,12 @@ RECORD_SCHEMA = T.StructType([
 RECORD_ID = ["topic", "partition", "offset"]
 
 
+def read_records_stream(spark, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """Archived records in the record schema as a stream, oldest files first."""
+    return (spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(folder))
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset); redelivered copies are identical."""
     return records.dropDuplicates(RECORD_ID)
