@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.mllib.clustering import KMeansModel as CentresModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eddy.functions.trips import nearest_centre, pickup_hour
+from eddy.functions.trips import nearest_centre, parse_trip_line, pickup_hour
 
 FEATURES = "features"
 SPLIT_SEED = 5043
@@ -89,3 +90,34 @@ def busiest(hour_counts: DataFrame, n: int = 20) -> DataFrame:
     top = hour_counts.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "hour", "prediction", "count")
+def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(trips, rejects) from raw comma-separated pickup lines."""
+    parsed = lines.withColumn("p", parse_trip_line(F.col("line")))
+    good = parsed.where(F.col("p.reason").isNull()).select(
+        "line_id", F.col("p.dt").alias("dt"), F.col("p.lat").alias("lat"),
+        F.col("p.lon").alias("lon"), F.col("p.base").alias("base"))
+    rejects = parsed.where(F.col("p.reason").isNotNull()).select(
+        "line_id", "line", F.col("p.reason").alias("reason"))
+    return good, rejects
+
+
+
+def load_centres(spark: SparkSession, path: str) -> list[tuple[float, float]]:
+    """Centres of a saved cluster model, in cluster-number order: a fitted
+    ``KMeansModel`` or a model saved from given centres (the RDD-API format).
+    k rows, so they are read to the driver and applied as a Column expression."""
+    try:
+        centres = KMeansModel.load(path).clusterCenters()
+    except Exception:  # not the DataFrame-API format: read the given-centres format
+        centres = CentresModel.load(spark.sparkContext, path).clusterCenters
+    return [(float(c[0]), float(c[1])) for c in centres]
+
+
+def save_centres(spark: SparkSession, centres: Sequence[tuple[float, float]], path: str) -> None:
+    """Save given centres as a cluster model that ``load_centres`` reads back in order."""
+    CentresModel([list(c) for c in centres]).save(spark.sparkContext, path)
+
+
+def score_with_centres(trips: DataFrame, centres: Sequence[tuple[float, float]]) -> DataFrame:
+    """Label trips with the nearest centre (ties to the lower number); works on streams."""
+    return trips.withColumn("prediction", nearest_centre(F.col("lat"), F.col("lon"), centres))

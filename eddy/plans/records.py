@@ -258,3 +258,7 @@ SELECT id, name, country,
             ELSE 'sent' END AS status
 FROM customer_contacts
 """
+
+DISTINCT_RECORDS_SQL = """
+SELECT DISTINCT topic, partition, "offset", key, value, ts FROM topic_records
+"""

@@ -9,7 +9,6 @@ from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.functions.trips import parse_trip_line
 from eddy.operators import clustering
 from eddy.session import new_run_dir
 from eddy.sources.tables import read_table
@@ -77,19 +76,8 @@ def kmeans_model_save_load(spark: SparkSession, folder: str) -> DataFrame:
         "dt", "lat", "lon", "base", F.col("prediction").cast("int").alias("prediction"))
 
 
-def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(trips, rejects) from raw comma-separated pickup lines."""
-    parsed = lines.withColumn("p", parse_trip_line(F.col("line")))
-    good = parsed.where(F.col("p.reason").isNull()).select(
-        "line_id", F.col("p.dt").alias("dt"), F.col("p.lat").alias("lat"),
-        F.col("p.lon").alias("lon"), F.col("p.base").alias("base"))
-    rejects = parsed.where(F.col("p.reason").isNotNull()).select(
-        "line_id", "line", F.col("p.reason").alias("reason"))
-    return good, rejects
-
-
 def parse_trip_lines(spark: SparkSession, folder: str) -> DataFrame:
-    good, _ = parse_lines(read_table(spark, folder, "pickup_lines"))
+    good, _ = clustering.parse_lines(read_table(spark, folder, "pickup_lines"))
     return good
 
 
@@ -136,3 +124,10 @@ FROM f
 WHERE len(fs) >= 4 AND regexp_matches(fs[2], '{_DECIMAL_RE}')
   AND regexp_matches(fs[3], '{_DECIMAL_RE}')
 """
+
+SCORED_LINES_SQL = f"""
+SELECT line_id, lat, lon,
+       (SELECT i FROM (VALUES {_centre_sql(DEFAULT_CENTRES)}) AS c(i, d) ORDER BY d, i LIMIT 1)::INTEGER
+         AS prediction
+FROM ({PARSED_TRIP_LINES_SQL})
+"""
