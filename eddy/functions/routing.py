@@ -1,63 +1,74 @@
 """Record-to-partition routing expressions.
 
 ``murmur2`` is the public 32-bit MurmurHash2 variant that the default producer
-partitioner applies to serialized key bytes, written as a Column expression:
-an ``aggregate`` over the key's 4-byte little-endian blocks, in 64-bit
-arithmetic masked back to 32 bits after each step (all products stay below
-2**63, so nothing overflows).
+partitioner applies to serialized key bytes. Spark's built-in ``hash`` is a
+different function (Murmur3), and murmur2's block loop is sequential, so it is
+computed in an Arrow-batched pandas UDF: every key of one length in a batch is
+one row of a numpy matrix, and each 4-byte block is mixed for all those keys in
+one vectorized step (32-bit arithmetic wraps like the reference hash).
 """
 
 from __future__ import annotations
 
+import functools
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 # MurmurHash2 parameters used by the default producer partitioner.
 MURMUR2_SEED = 0x9747B28C
 MURMUR2_MULTIPLIER = 0x5BD1E995
 MURMUR2_SHIFT = 24
 
-_MASK32 = 0xFFFFFFFF
-
-
-def _mul(x: Column) -> Column:
-    return (x * F.lit(MURMUR2_MULTIPLIER)).bitwiseAND(F.lit(_MASK32))
-
 
-def _xor_shift(x: Column, bits: int) -> Column:
-    return x.bitwiseXOR(F.shiftright(x, bits))
+def murmur2_values(keys: pd.Series) -> pd.Series:
+    """Signed 32-bit murmur2 of each byte string (null stays null)."""
+    values = keys.tolist()
+    n = len(values)
+    out = np.zeros(n, dtype=np.uint32)
+    lengths = np.fromiter((-1 if v is None else len(v) for v in values), dtype=np.int64, count=n)
+    m = np.uint32(MURMUR2_MULTIPLIER)
+    for length in np.unique(lengths[lengths >= 0]).tolist():
+        rows = np.nonzero(lengths == length)[0]
+        data = np.frombuffer(b"".join(bytes(values[i]) for i in rows), dtype=np.uint8)
+        data = data.reshape(len(rows), length)
+        h = np.full(len(rows), (MURMUR2_SEED ^ length) & 0xFFFFFFFF, dtype=np.uint32)
+        blocks, rest = divmod(length, 4)
+        if blocks:
+            words = np.ascontiguousarray(data[:, :blocks * 4]).view("<u4")
+            for j in range(blocks):
+                k = words[:, j] * m
+                k ^= k >> np.uint32(MURMUR2_SHIFT)
+                k *= m
+                h = (h * m) ^ k
+        tail = blocks * 4
+        if rest >= 3:
+            h ^= data[:, tail + 2].astype(np.uint32) << np.uint32(16)
+        if rest >= 2:
+            h ^= data[:, tail + 1].astype(np.uint32) << np.uint32(8)
+        if rest >= 1:
+            h ^= data[:, tail].astype(np.uint32)
+            h *= m
+        h ^= h >> np.uint32(13)
+        h *= m
+        h ^= h >> np.uint32(15)
+        out[rows] = h
+    result = pd.Series(out.view(np.int32), dtype="Int32")
+    result[lengths < 0] = pd.NA
+    return result
+
+
+@functools.cache
+def _murmur2_udf():
+    return pandas_udf(murmur2_values, "int")
 
 
 def murmur2(key: Column) -> Column:
     """Signed 32-bit murmur2 of binary ``key`` as an int; null for a null key."""
-    hexed = F.hex(key)
-    length = F.octet_length(key).cast("long")
-    blocks = F.floor(length / F.lit(4)).cast("int")
-
-    def byte_at(i: Column) -> Column:
-        return F.conv(hexed.substr(i * F.lit(2) + F.lit(1), F.lit(2)), 16, 10).cast("long")
-
-    def mix_block(h: Column, j: Column) -> Column:
-        base = j * F.lit(4)
-        k = (byte_at(base) + F.shiftleft(byte_at(base + F.lit(1)), 8)
-             + F.shiftleft(byte_at(base + F.lit(2)), 16) + F.shiftleft(byte_at(base + F.lit(3)), 24))
-        k = _mul(_xor_shift(_mul(k), MURMUR2_SHIFT))
-        return _mul(h).bitwiseXOR(k)
-
-    indices = F.when(blocks > 0, F.sequence(F.lit(0), blocks - F.lit(1))).otherwise(
-        F.array().cast("array<int>"))
-    start = F.lit(MURMUR2_SEED).cast("long").bitwiseXOR(length)
-    h = F.aggregate(indices, start, mix_block)
-
-    tail = blocks * F.lit(4)
-    rest = length - tail.cast("long")
-    zero = F.lit(0).cast("long")
-    h = h.bitwiseXOR(F.when(rest >= 3, F.shiftleft(byte_at(tail + F.lit(2)), 16)).otherwise(zero))
-    h = h.bitwiseXOR(F.when(rest >= 2, F.shiftleft(byte_at(tail + F.lit(1)), 8)).otherwise(zero))
-    h = F.when(rest >= 1, _mul(h.bitwiseXOR(byte_at(tail)))).otherwise(h)
-    h = _xor_shift(_mul(_xor_shift(h, 13)), 15)
-    signed = F.when(h >= F.lit(2 ** 31), h - F.lit(2 ** 32)).otherwise(h)
-    return F.when(key.isNotNull(), signed.cast("int"))
+    return _murmur2_udf()(key)
 
 
 def default_partition(key: Column, partitions: int) -> Column:
