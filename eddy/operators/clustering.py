@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.trips import nearest_centre, parse_trip_line, pickup_hour
+from eddy.operators.quarantine import split_outcomes
 
 FEATURES = "features"
 SPLIT_SEED = 5043
@@ -102,6 +103,17 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 
+def parse_lines_once(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(trips, rejects) parsed in one pass and written below ``folder``."""
+    parsed = lines.withColumn("p", parse_trip_line(F.col("line")))
+    rows = parsed.select("line_id", "line", F.col("p.dt").alias("dt"),
+                         F.col("p.lat").alias("lat"), F.col("p.lon").alias("lon"),
+                         F.col("p.base").alias("base"), F.col("p.reason").alias("reason"))
+    accepted, rejects = split_outcomes(rows, folder)
+    return (accepted.select("line_id", "dt", "lat", "lon", "base"),
+            rejects.select("line_id", "line", "reason"))
+
+
 def load_centres(spark: SparkSession, path: str) -> list[tuple[float, float]]:
     """Centres of a saved cluster model, in cluster-number order: a fitted
     ``KMeansModel`` or a model saved from given centres (the RDD-API format).

@@ -52,3 +52,26 @@ def assign_offsets(outgoing_records: DataFrame, log: DataFrame, order: Sequence[
             .withColumn("offset", F.coalesce(F.col("_base"), F.lit(0).cast("bigint"))
                         + F.col("_n") - F.lit(1))
             .drop("_base", "_n"))
+
+
+RECEIPT_COLUMNS = ["id", "topic", "partition", "offset"]
+
+
+def append_with_receipts(numbered: DataFrame, topic_folder: str) -> DataFrame:
+    """Append the records (outgoing schema plus their offsets) to the topic table
+    and return one receipt per record, read back from what was written."""
+    numbered.select("topic", "partition", "offset", "key", "value", "id") \
+        .write.mode("append").parquet(topic_folder)
+    return numbered.sparkSession.read.parquet(topic_folder).select(*RECEIPT_COLUMNS)
+
+
+def publish_or_reject(status: DataFrame, topic: str, partitions: int, topic_folder: str,
+                      errors_folder: str) -> DataFrame:
+    """Write records whose status is not 'sent' to the errors table and publish the
+    rest; returns the status rows (computed once, shared by both writes)."""
+    status = status.persist()
+    status.where(F.col("status") != F.lit("sent")).write.mode("append").parquet(errors_folder)
+    sent = status.where(F.col("status") == F.lit("sent"))
+    outgoing(sent, topic, F.col("name"), F.col("country"), partitions) \
+        .select("topic", "partition", "key", "value").write.mode("append").parquet(topic_folder)
+    return status

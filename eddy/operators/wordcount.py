@@ -21,9 +21,14 @@ def batch_word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return count_words(words)
 
 
+def count_order() -> list[Column]:
+    """Descending count, then word by code point."""
+    return [F.col("count").desc(), F.col("word").asc()]
+
+
 def by_count(counts: DataFrame) -> DataFrame:
-    """Descending count, then word by code point (a distributed range sort)."""
-    return counts.orderBy(F.col("count").desc(), F.col("word").asc())
+    """Counts in ``count_order`` (a distributed range sort)."""
+    return counts.orderBy(*count_order())
 
 
 def lower_word_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -51,3 +56,13 @@ def windowed_word_count(lines: DataFrame, time_col: str,
 
 def word_count_line(word: Column, count: Column) -> Column:
     return F.concat(word, F.lit(":"), count.cast("string"))
+
+
+def deliver(counts: DataFrame, sink: Callable[[DataFrame], None]) -> DataFrame:
+    """Hand the computed counts to a user sink once, then return them as written.
+
+    The counts are persisted so the sink and the caller share one computation.
+    """
+    counts = counts.persist()
+    sink(counts)
+    return counts

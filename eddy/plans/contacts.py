@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.operators import contacts
+from eddy.operators.sinks import merge_into
+from eddy.session import new_run_dir
 from eddy.sources.tables import read_table
 
+CONTACTS_SCHEMA = ("id bigint, name string, email string, fax_number string, country string, "
+                   "schema_version int, updated_at timestamp")
+
 
 def contacts_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Current table after merging every change into an empty target."""
-    return contacts.merge_changes(None, read_table(spark, folder, "customer_contacts"))
+    """Merge every change into a new current-customer table, then merge the same
+    changes again: the second version equals the first, and is returned."""
+    target = f"{new_run_dir(spark, 'contacts-current')}/table"
+    changes = read_table(spark, folder, "customer_contacts")
+    merge_into(spark, target, 1, changes, contacts.merge_changes, CONTACTS_SCHEMA)
+    return merge_into(spark, target, 2, changes, contacts.merge_changes, CONTACTS_SCHEMA)
 
 
 def filter_name_prefix(spark: SparkSession, folder: str, prefix: str = "D") -> DataFrame:

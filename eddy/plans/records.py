@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from eddy.functions.records import audit_line, one_entry_json, utf8_text
 from eddy.operators import compaction, offsets, publish, routing
+from eddy.operators.sinks import replace_table
+from eddy.session import new_run_dir
 from eddy.sources import records as rec
 from eddy.sources.tables import read_table
 
@@ -75,7 +77,9 @@ def seek_relative(spark: SparkSession, folder: str, group: str = DEFAULT_GROUP,
 
 
 def next_offsets(spark: SparkSession, folder: str) -> DataFrame:
-    return offsets.next_offsets(_records(spark, folder))
+    """Resume points, stored where a consumer reads them on restart."""
+    store = f"{new_run_dir(spark, 'stored-offsets')}/offsets"
+    return replace_table(offsets.next_offsets(_records(spark, folder)), store)
 
 
 def topic_partition_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +100,9 @@ def compacted_customer_countries(records: DataFrame) -> DataFrame:
 
 
 def compact_customer_countries(spark: SparkSession, folder: str) -> DataFrame:
-    return compacted_customer_countries(_records(spark, folder))
+    """The compacted table, written as a new version replacing the previous one."""
+    table = f"{new_run_dir(spark, 'compacted-countries')}/table"
+    return replace_table(compacted_customer_countries(_records(spark, folder)), table)
 
 
 def customers_per_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,17 +134,22 @@ PUBLISH_ORDER = ["updated_at", "id", "name", "email", "fax_number", "country"]
 
 
 def publish_customer_countries(spark: SparkSession, folder: str, n: int = 6) -> DataFrame:
+    """Append each contact's country to the topic and return one receipt per record."""
     contacts = read_table(spark, folder, "customer_contacts").where(F.col("country").isNotNull())
     out = publish.outgoing(contacts, CUSTOMER_COUNTRIES, F.col("name"), F.col("country"), n)
     log = _records(spark, folder).where(rec.topics_filter([CUSTOMER_COUNTRIES]))
-    receipts = publish.assign_offsets(out, log, PUBLISH_ORDER)
-    return receipts.select("id", "topic", "partition", "offset")
+    topic = f"{new_run_dir(spark, 'published-countries')}/topic"
+    return publish.append_with_receipts(publish.assign_offsets(out, log, PUBLISH_ORDER), topic)
 
 
-def publish_with_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def publish_with_rejects(spark: SparkSession, folder: str, n: int = 6) -> DataFrame:
+    """Status of every record; rejects go to an errors table, the rest are published."""
     contacts = read_table(spark, folder, "customer_contacts")
-    return contacts.select("id", "name", "country",
-                           publish.send_status(F.col("name"), F.col("country")).alias("status"))
+    status = contacts.select("id", "name", "country", "updated_at", "email", "fax_number",
+                             publish.send_status(F.col("name"), F.col("country")).alias("status"))
+    run = new_run_dir(spark, "publish-with-rejects")
+    return publish.publish_or_reject(status, CUSTOMER_COUNTRIES, n, f"{run}/topic",
+                                     f"{run}/errors").select("id", "name", "country", "status")
 
 
 _DISTINCT_COUNTRY_RECORDS = """

@@ -77,7 +77,9 @@ def kmeans_model_save_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_trip_lines(spark: SparkSession, folder: str) -> DataFrame:
-    good, _ = clustering.parse_lines(read_table(spark, folder, "pickup_lines"))
+    """Typed trips from raw lines; lines that do not parse go to a rejects table."""
+    lines = read_table(spark, folder, "pickup_lines")
+    good, _ = clustering.parse_lines_once(lines, f"{new_run_dir(spark, 'trip-lines')}/parsed")
     return good
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from eddy.functions.text import split_spaces, split_whitespace
 from eddy.operators import wordcount
+from eddy.operators.sinks import text_line_sink, write_ordered
+from eddy.session import new_run_dir
 from eddy.sources.tables import read_table
 
 # Stream order of the text lines.
@@ -18,7 +20,10 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    return wordcount.by_count(wordcount.batch_word_count(_lines(spark, folder)))
+    """Counts written as one ordered output (count descending, then word)."""
+    counts = wordcount.batch_word_count(_lines(spark, folder))
+    return write_ordered(counts, wordcount.count_order(),
+                         f"{new_run_dir(spark, 'batch-word-count')}/counts")
 
 
 def streaming_word_count_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,12 +36,18 @@ def word_count_running_updates(spark: SparkSession, folder: str) -> DataFrame:
         "line_id", "position", "word", "running_count")
 
 
+def _windowed(spark: SparkSession, folder: str, splitter, job: str) -> DataFrame:
+    """Window counts, each handed to a user sink as a word:count text line."""
+    counts = wordcount.windowed_word_count(_lines(spark, folder), "arrived_at", splitter)
+    return wordcount.deliver(counts, text_line_sink(f"{new_run_dir(spark, job)}/lines"))
+
+
 def windowed_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    return wordcount.windowed_word_count(_lines(spark, folder), "arrived_at", split_whitespace)
+    return _windowed(spark, folder, split_whitespace, "windowed-word-count")
 
 
 def windowed_space_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    return wordcount.windowed_word_count(_lines(spark, folder), "arrived_at", split_spaces)
+    return _windowed(spark, folder, split_spaces, "windowed-space-word-count")
 
 
 def _java_split(sep_class: str) -> str:
