@@ -3,7 +3,8 @@
 Values are parsed on the JVM as semi-structured values, and field types are
 checked exactly: ``id`` must be a JSON string, ``timestamp`` a JSON integer
 and ``temperature`` a finite JSON number. Anything else is a reject with the
-reason, never a silently coerced value.
+reason, never a silently coerced value. Valid values are then decoded with
+the declared reading schema.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from eddy.functions.records import utf8_text
 from eddy.sources.records import subscribe
 
 INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
+# The declared reading schema of the JSON values.
+READING_JSON_SCHEMA = "id string, timestamp bigint, temperature double"
 
 
 def _type_of(parsed: str, path: str) -> Column:
@@ -24,7 +27,9 @@ def _type_of(parsed: str, path: str) -> Column:
 
 def decode_readings(records: DataFrame, value: str = "value") -> DataFrame:
     """Add sensor_id, ts_ms, temperature and ``reason`` (null when valid)."""
-    parsed = records.withColumn("_json", F.try_parse_json(utf8_text(F.col(value))))
+    text = utf8_text(F.col(value))
+    parsed = records.withColumns({"_json": F.try_parse_json(text),
+                                  "_fields": F.from_json(text, READING_JSON_SCHEMA)})
     id_type = _type_of("_json", "$.id")
     ts_type = _type_of("_json", "$.timestamp")
     temp_type = _type_of("_json", "$.temperature")
@@ -38,12 +43,12 @@ def decode_readings(records: DataFrame, value: str = "value") -> DataFrame:
               .when(F.coalesce(~ts_type.isin(INTEGER_TYPES), F.lit(True)), F.lit("bad_timestamp"))
               .when(F.coalesce(~numeric, F.lit(True)) | ~is_finite(temperature),
                     F.lit("bad_temperature")))
-    return parsed.withColumns({
-        "sensor_id": F.expr("try_variant_get(_json, '$.id', 'string')"),
-        "ts_ms": F.expr("try_variant_get(_json, '$.timestamp', 'bigint')"),
-        "temperature": temperature,
-        "reason": reason,
-    }).drop("_json")
+    valid = reason.isNull()
+    return parsed.withColumn("reason", reason).withColumns({
+        "sensor_id": F.when(valid, F.col("_fields.id")),
+        "ts_ms": F.when(valid, F.col("_fields.timestamp")),
+        "temperature": F.when(valid, F.col("_fields.temperature")),
+    }).drop("_json", "_fields")
 
 
 def readings_from_records(records: DataFrame, topic: str) -> DataFrame:

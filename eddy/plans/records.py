@@ -39,8 +39,9 @@ def audit_records(records: DataFrame, topics: Sequence[str]) -> DataFrame:
         audit_line(F.col("topic"), F.col("partition"), F.col("offset"), key, value).alias("audit"))
 
 
-def consume_topics_audit(spark: SparkSession, folder: str,
-                         topics: Sequence[str] = (CUSTOMER_COUNTRIES,)) -> DataFrame:
+def consume_topics_audit_batch(spark: SparkSession, folder: str,
+                               topics: Sequence[str] = (CUSTOMER_COUNTRIES,)) -> DataFrame:
+    """The audit over the archived records in one batch pass."""
     return audit_records(_records(spark, folder), topics)
 
 

@@ -12,6 +12,7 @@ per split) is added to each row's position inside its split.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,8 +65,9 @@ def read_text_lines(spark: SparkSession, folder: str,
 
 
 def read_trip_csv(spark: SparkSession, folder: str,
-                  folder_columns: tuple[str, ...] = ("file",)) -> DataFrame:
-    """Pickups from CSV files with a header line, typed by the declared schema.
+                  folder_columns: tuple[str, ...] = ("file",), cache: bool = False) -> DataFrame:
+    """Pickups from CSV files with a header line, typed by the declared schema
+    (persisted when ``cache``).
 
     Quoted fields are unquoted, missing fields are null and extra fields ignored;
     lat and lon are null unless the field, trimmed, is a plain decimal number.
@@ -74,6 +76,8 @@ def read_trip_csv(spark: SparkSession, folder: str,
     raw = (spark.read.schema(TRIP_CSV_TEXT_SCHEMA + _folder_columns(folder_columns))
            .option("header", True).option("mode", "PERMISSIVE").option("inferSchema", False)
            .csv(folder))
-    return raw.select(*folder_columns, "dt",
-                      decimal_or_null(F.col("lat")).alias("lat"),
-                      decimal_or_null(F.col("lon")).alias("lon"), "base")
+    typed = raw.select(*folder_columns, "dt",
+                       decimal_or_null(F.col("lat")).alias("lat"),
+                       decimal_or_null(F.col("lon")).alias("lon"), "base")
+    # Later clustering steps read the typed rows several times.
+    return typed.persist(StorageLevel.MEMORY_AND_DISK) if cache else typed

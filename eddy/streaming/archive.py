@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eddy.functions.records import audit_line, utf8_text
 from eddy.operators.offsets import next_offsets
-from eddy.sources.records import RECORD_ID, RECORD_SCHEMA, distinct_records
+from eddy.sources.records import RECORD_ID, RECORD_SCHEMA, distinct_records, topics_filter
 from eddy.streaming.batches import read_batches, write_batch
 
 RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
@@ -81,3 +82,28 @@ def read_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Saved progress per batch: batch_id, topic, partition, next_offset, records."""
     progress = read_batches(spark, f"{folder}/progress", PROGRESS_SCHEMA)
     return progress.select("batch_id", "topic", "partition", "next_offset", "records")
+
+
+AUDIT_SCHEMA = ("topic string, partition int, offset bigint, key string, value string, "
+                "audit string")
+
+
+def start_audit(records: DataFrame, topics: list[str], output: str, checkpoint: str,
+                available_now: bool = True) -> StreamingQuery:
+    """Consume the named topics as a record stream and write one audit line per
+    record (keys and values decoded as UTF-8, null printed as ``null``)."""
+    def audit(batch: DataFrame, batch_id: int) -> None:
+        picked = distinct_records(batch.where(topics_filter(topics)))
+        key, value = utf8_text(F.col("key")), utf8_text(F.col("value"))
+        lines = picked.select("topic", "partition", "offset", key.alias("key"),
+                              value.alias("value"),
+                              audit_line(F.col("topic"), F.col("partition"), F.col("offset"),
+                                         key, value).alias("audit"))
+        write_batch(lines, output, batch_id)
+
+    writer = records.writeStream.foreachBatch(audit).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
+
+
+def read_audit(spark: SparkSession, output: str) -> DataFrame:
+    return read_batches(spark, output, AUDIT_SCHEMA).drop("batch_id")

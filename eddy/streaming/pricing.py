@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from eddy.operators.offers import FACTOR_SIDE, REGULAR
+from eddy.operators.offers import FACTOR_SIDE, REGULAR, factor_snapshot, offers_from_snapshot
+from eddy.streaming.batches import write_batch
 
 EVENT_ORDER = ["ts", "side", "seq"]
 CONNECTED_SCHEMA = ("name string, ts timestamp, side int, seq bigint, factor double, "
@@ -133,3 +134,24 @@ def start_append(rows: DataFrame, output: str, checkpoint: str,
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+FACTOR_SCHEMA = "factor_id bigint, name string, factor double, ts timestamp"
+
+
+def start_snapshot_pricing(requests: DataFrame, factors_folder: str, output: str,
+                           checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Price a request stream against the current factor snapshot.
+
+    The factor table is read again for every micro-batch, so a changed table is
+    picked up by the next batch; its snapshot (one row per name) is broadcast
+    after a size check, so the requests are never shuffled.
+    """
+    def price(batch: DataFrame, batch_id: int) -> None:
+        factors = batch.sparkSession.read.schema(FACTOR_SCHEMA).parquet(factors_folder)
+        write_batch(offers_from_snapshot(batch, factor_snapshot(factors)), output, batch_id)
+
+    writer = requests.writeStream.foreachBatch(price).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

@@ -7,7 +7,7 @@ from eddy.plans import contacts, offers, records, trips, words
 from tests.frames import assert_same_rows, duckdb_connection, duckdb_rows, spark_rows
 
 CASES = [
-    (records.consume_topics_audit, records.AUDIT_LINES_SQL),
+    (records.consume_topics_audit_batch, records.AUDIT_LINES_SQL),
     (records.records_to_json, records.ONE_ENTRY_JSON_SQL),
     (records.subscribe_topic_pattern, records.PATTERN_RECORDS_SQL),
     (records.assign_partitions, records.ASSIGNED_RECORDS_SQL),
