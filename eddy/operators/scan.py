@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,23 +51,24 @@ def ordered_scan(df: DataFrame, group: Sequence[str], order: Sequence[Column | s
     keys = ["_chunk", *group]
     w_local = (Window.partitionBy(*keys).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local_cols, chunk_aggs = {}, []
+    local_cols = {}
     for name, (kind, value) in aggs.items():
         if value is None:
             value_col = F.lit(1)
         else:
             value_col = F.col(value) if isinstance(value, str) else value
         local_cols[f"_l_{name}"] = _LOCAL_AGG[kind](value_col).over(w_local)
-        if kind == "last":
-            chunk_aggs.append(F.max_by(value_col, F.when(value_col.isNotNull(),
-                                                         F.struct(*order_cols))).alias(f"_c_{name}"))
-        else:
-            chunk_aggs.append(_LOCAL_AGG[kind](value_col).alias(f"_c_{name}"))
-    local = ranged.withColumns(local_cols)
+    # The window output is clustered by (chunk, group), so the chunk totals below
+    # need no new exchange; rows are numbered in window order to find each
+    # chunk's last row exactly, even among rows that tie on every order column.
+    local = (ranged.withColumns(local_cols).withColumn("_pos", F.monotonically_increasing_id())
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    chunk_aggs = [F.max_by(F.col(f"_l_{name}"), F.col("_pos")).alias(f"_c_{name}")
+                  for name in aggs]
 
     w_before = (Window.partitionBy(*group).orderBy("_chunk")
                 .rowsBetween(Window.unboundedPreceding, -1))
-    chunks = ranged.groupBy(*keys).agg(*chunk_aggs)
+    chunks = local.groupBy(*keys).agg(*chunk_aggs)
     before_cols = []
     for name, (kind, _) in aggs.items():
         prior = F.col(f"_c_{name}")
@@ -83,5 +85,5 @@ def ordered_scan(df: DataFrame, group: Sequence[str], order: Sequence[Column | s
     joined = local.join(befores, cond, "left").drop(*[f"_k_{i}" for i in range(len(keys))])
     out = {name: _combine(kind, F.col(f"_b_{name}"), F.col(f"_l_{name}"))
            for name, (kind, _) in aggs.items()}
-    drop = ["_chunk"] + [f"_l_{n}" for n in aggs] + [f"_b_{n}" for n in aggs]
+    drop = ["_chunk", "_pos"] + [f"_l_{n}" for n in aggs] + [f"_b_{n}" for n in aggs]
     return joined.withColumns(out).drop(*drop)
