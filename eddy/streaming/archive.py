@@ -27,7 +27,6 @@ from eddy.sources.records import RECORD_ID, RECORD_SCHEMA, distinct_records, top
 from eddy.streaming.batches import read_batches, write_batch
 
 RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
-PROGRESS_SCHEMA = "topic string, partition int, next_offset bigint, records bigint"
 
 
 def _trigger(writer, available_now: bool):
@@ -64,24 +63,27 @@ def stored_positions(spark: SparkSession, archive: str) -> DataFrame:
 
 def start_bounded_consumer(records: DataFrame, folder: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Consume records in bounded micro-batches; each batch writes what it consumed
-    and the progress it saved (next offset and record count per partition)."""
+    """Consume records in bounded micro-batches: each batch writes the records it
+    consumed under its batch id, then its progress is saved in the checkpoint."""
     def consume(batch: DataFrame, batch_id: int) -> None:
-        consumed = distinct_records(batch.select(*RECORD_COLUMNS))
-        write_batch(consumed, f"{folder}/consumed", batch_id)
-        progress = consumed.groupBy("topic", "partition").agg(
-            (F.max("offset") + F.lit(1)).alias("next_offset"), F.count(F.lit(1)).alias("records"))
-        write_batch(progress, f"{folder}/progress", batch_id)
+        write_batch(distinct_records(batch.select(*RECORD_COLUMNS)), f"{folder}/consumed", batch_id)
 
     writer = records.writeStream.foreachBatch(consume).option(
         "checkpointLocation", f"{folder}/checkpoint")
     return _trigger(writer, available_now).start()
 
 
+def read_consumed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every consumed record with the batch that consumed it."""
+    return read_batches(spark, f"{folder}/consumed", RECORD_SCHEMA)
+
+
 def read_progress(spark: SparkSession, folder: str) -> DataFrame:
-    """Saved progress per batch: batch_id, topic, partition, next_offset, records."""
-    progress = read_batches(spark, f"{folder}/progress", PROGRESS_SCHEMA)
-    return progress.select("batch_id", "topic", "partition", "next_offset", "records")
+    """Progress saved after each batch: batch_id, topic, partition, next offset to
+    read and the number of records the batch consumed from the partition."""
+    return (read_consumed(spark, folder).groupBy("batch_id", "topic", "partition")
+            .agg((F.max("offset") + F.lit(1)).alias("next_offset"),
+                 F.count(F.lit(1)).alias("records")))
 
 
 AUDIT_SCHEMA = ("topic string, partition int, offset bigint, key string, value string, "

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "batch_id"
@@ -24,10 +25,13 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(folder, batch_id))
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, folder: str,
+                 schema: str | T.StructType | None = None) -> DataFrame:
     """All batch folders below ``folder`` as one table with a ``batch_id`` column."""
     reader = spark.read.option("basePath", folder)
-    if schema is not None:
+    if isinstance(schema, T.StructType):
+        reader = reader.schema(T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())]))
+    elif schema is not None:
         reader = reader.schema(f"{schema}, {BATCH_COLUMN} bigint")
     return reader.parquet(folder)
 
