@@ -5,7 +5,7 @@ partitioner applies to serialized key bytes. Spark's built-in ``hash`` is a
 different function (Murmur3), and murmur2's block loop is sequential, so it is
 computed in an Arrow-batched pandas UDF: every key of one length in a batch is
 one row of a numpy matrix, and each 4-byte block is mixed for all those keys in
-one vectorized step (32-bit arithmetic wraps like the reference hash).
+one vectorized step (numpy 32-bit arithmetic wraps exactly as the hash requires).
 """
 
 from __future__ import annotations

@@ -1,8 +1,10 @@
 """Batch sinks used by the jobs: an ordered output, a text-line user sink, a
-table replaced as a whole, and a merge target with versioned snapshots."""
+table replaced by a new version, and a merge target with versioned snapshots.
+Sinks never delete what is already there: a new version supersedes the old."""
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,10 +25,20 @@ def text_line_sink(folder: str) -> Callable[[DataFrame], None]:
     return sink
 
 
-def replace_table(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` as the new version of the table at ``folder``, replacing the previous one."""
-    df.write.mode("overwrite").parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+def write_version(df: DataFrame, table: str) -> DataFrame:
+    """Write ``df`` as a new version of the table at ``table``
+    (``<table>/version=<epoch ms>``), superseding the earlier versions without
+    deleting them, and return the new version's rows."""
+    path = f"{table}/version={time.time_ns() // 1_000_000}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def read_latest_version(spark: SparkSession, table: str) -> DataFrame:
+    """The current version of a table written with ``write_version``."""
+    versions = spark.read.option("basePath", table).parquet(table)
+    latest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == F.lit(latest)).drop("version")
 
 
 def merge_into(spark: SparkSession, target: str, version: int, changes: DataFrame,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eddy.functions.records import audit_line, one_entry_json, utf8_text
 from eddy.operators import compaction, offsets, publish, routing
-from eddy.operators.sinks import replace_table
+from eddy.operators.sinks import write_version
 from eddy.session import new_run_dir
 from eddy.sources import records as rec
 from eddy.sources.tables import read_table
@@ -80,7 +80,7 @@ def seek_relative(spark: SparkSession, folder: str, group: str = DEFAULT_GROUP,
 def next_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Resume points, stored where a consumer reads them on restart."""
     store = f"{new_run_dir(spark, 'stored-offsets')}/offsets"
-    return replace_table(offsets.next_offsets(_records(spark, folder)), store)
+    return write_version(offsets.next_offsets(_records(spark, folder)), store)
 
 
 def topic_partition_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +103,7 @@ def compacted_customer_countries(records: DataFrame) -> DataFrame:
 def compact_customer_countries(spark: SparkSession, folder: str) -> DataFrame:
     """The compacted table, written as a new version replacing the previous one."""
     table = f"{new_run_dir(spark, 'compacted-countries')}/table"
-    return replace_table(compacted_customer_countries(_records(spark, folder)), table)
+    return write_version(compacted_customer_countries(_records(spark, folder)), table)
 
 
 def customers_per_country(spark: SparkSession, folder: str) -> DataFrame:

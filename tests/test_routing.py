@@ -12,7 +12,7 @@ from tests.frames import spark_rows
 
 
 def py_murmur2(data: bytes) -> int:
-    """Reference 32-bit MurmurHash2 (seed 0x9747b28c), signed result."""
+    """Plain-Python 32-bit MurmurHash2 (seed 0x9747b28c), signed result."""
     m, length = 0x5BD1E995, len(data)
     h = (0x9747B28C ^ length) & 0xFFFFFFFF
     for i in range(length // 4):
@@ -40,11 +40,11 @@ KNOWN = {b"21": -973932308, b"foobar": -790332482, b"a-little-bit-long-string":
          b"a-little-bit-longer-string": -1486304829, b"abc": 479470107}
 
 
-def test_reference_hash_matches_known_vectors():
+def test_plain_python_hash_matches_known_vectors():
     assert {k: py_murmur2(k) for k in KNOWN} == KNOWN
 
 
-def test_column_hash_matches_reference(spark):
+def test_column_hash_matches_plain_python(spark):
     # Made-up keys for the test: empty, every tail length, non-ASCII, high bytes.
     keys = [b"", b"a", b"ab", b"abc", b"abcd", b"abcde", "Zoë Ångström".encode(),
             bytes(range(256)), b"\xff\xfe\xfd", *KNOWN]
