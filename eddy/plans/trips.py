@@ -3,12 +3,15 @@ k-means fitting, model save/load and raw line parsing."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.functions.trips import PICKUP_TIME_FORMAT
 from eddy.operators import clustering
 from eddy.session import new_run_dir
 from eddy.sources.tables import read_table
@@ -59,12 +62,24 @@ def kmeans_fit_centres(spark: SparkSession, folder: str) -> DataFrame:
     return clustering.centres_frame(spark, model.clusterCenters())
 
 
+# The report over the registered view of labelled test pickups.
+HOUR_CLUSTER_REPORT_SQL = f"""
+SELECT hour(try_to_timestamp(dt, '{PICKUP_TIME_FORMAT}')) AS hour, prediction, count(*) AS count
+FROM {{view}}
+GROUP BY 1, 2
+"""
+
+
 def trip_clustering_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit on the 70% split, label the 30% test split, count per hour and cluster."""
+    """Fit on the 70% split, label the 30% test split, register the labelled rows
+    as a cached view and report pickups per hour and cluster with Spark SQL."""
     labelled = train_test_split(spark, folder)
     model = clustering.fit_kmeans(labelled.where(F.col("split") == "train"))
     scored = clustering.predict(model, labelled.where(F.col("split") == "test"))
-    return clustering.hour_cluster_counts(scored)
+    view = f"trip_predictions_{uuid.uuid4().hex[:8]}"
+    scored.select("dt", "lat", "lon", "base", "prediction").persist(
+        StorageLevel.MEMORY_AND_DISK).createOrReplaceTempView(view)
+    return spark.sql(HOUR_CLUSTER_REPORT_SQL.format(view=view))
 
 
 def kmeans_model_save_load(spark: SparkSession, folder: str) -> DataFrame:
