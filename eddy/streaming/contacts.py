@@ -6,7 +6,9 @@ Each micro-batch is decoded once with the writer schemas of the registry
 batch's winner per id is upserted into the current table. The current table is
 kept as an upsert log: every batch writes its winners under its batch id, and
 the current row of an id is the greatest of its versions, so repeated records
-and re-run batches change nothing.
+and re-run batches change nothing. Every few batches the log is compacted into
+a snapshot (one row per id) covering all batches up to then; the current table
+is the latest snapshot merged with the newer batches only.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ CURRENT_COLUMNS = ["id", "schema_id", "name", "email", "fax_number", "partition"
 UPSERT_SCHEMA = ("id int, ts timestamp, partition int, offset bigint, schema_id int, "
                  "name string, email string, fax_number string")
 REJECT_SCHEMA = "partition int, offset bigint, reason string"
+# Batches between two compactions of the upsert log.
+COMPACT_EVERY = 8
 
 
 def latest_per_id(decoded: DataFrame) -> DataFrame:
@@ -34,10 +38,47 @@ def latest_per_id(decoded: DataFrame) -> DataFrame:
         "id", *[F.col(f"w.{c}").alias(c) for c in ["ts", "partition", "offset", *CONTACT_FIELDS]])
 
 
+def _latest_snapshot(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
+    """Last batch id covered by a snapshot (below ``before`` if given)."""
+    try:
+        snaps = spark.read.parquet(f"{folder}/snapshots")
+    except Exception:  # no snapshot written yet
+        return None
+    if before is not None:
+        snaps = snaps.where(F.col("through") < F.lit(before))
+    row = snaps.agg(F.max("through")).first()
+    return None if row is None or row[0] is None else int(row[0])
+
+
+def _merged(spark: SparkSession, folder: str, through: int | None,
+            upto: int | None = None) -> DataFrame:
+    """Latest version per id from the snapshot ``through`` plus newer upserts."""
+    upserts = read_batches(spark, f"{folder}/upserts", UPSERT_SCHEMA)
+    if through is not None:
+        upserts = upserts.where(F.col("batch_id") > F.lit(through))
+    if upto is not None:
+        upserts = upserts.where(F.col("batch_id") <= F.lit(upto))
+    rows = upserts.drop("batch_id")
+    if through is not None:
+        snapshot = spark.read.schema(UPSERT_SCHEMA).parquet(
+            f"{folder}/snapshots/through={through}")
+        rows = snapshot.unionByName(rows)
+    return latest_per_id(rows)
+
+
+def compact(spark: SparkSession, folder: str, through: int) -> None:
+    """Write the snapshot covering every batch up to ``through`` (replacing an
+    earlier attempt of the same snapshot)."""
+    previous = _latest_snapshot(spark, folder, before=through)
+    (_merged(spark, folder, previous, upto=through).write.mode("overwrite")
+     .parquet(f"{folder}/snapshots/through={through}"))
+
+
 def start_contact_sync(records: DataFrame, registry, folder: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True,
+                       compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Run the sync over a stream of log records; ``folder`` holds the upsert log
-    (``upserts``), the quarantine (``rejects``) and the checkpoint."""
+    (``upserts``), its snapshots, the quarantine (``rejects``) and the checkpoint."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_framed(distinct_records(batch).select("partition", "offset", "ts", "value"),
                                 "value", registry).persist(StorageLevel.MEMORY_AND_DISK)
@@ -48,6 +89,8 @@ def start_contact_sync(records: DataFrame, registry, folder: str,
                         f"{folder}/upserts", batch_id)
         finally:
             decoded.unpersist()
+        if (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, folder, batch_id)
 
     writer = (records.writeStream.foreachBatch(handle)
               .option("checkpointLocation", f"{folder}/checkpoint"))
@@ -58,8 +101,7 @@ def start_contact_sync(records: DataFrame, registry, folder: str,
 
 def read_current_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """The current table: one row per id, its winning record's decoded fields."""
-    upserts = read_batches(spark, f"{folder}/upserts", UPSERT_SCHEMA).drop("batch_id")
-    return latest_per_id(upserts).select(*CURRENT_COLUMNS)
+    return _merged(spark, folder, _latest_snapshot(spark, folder)).select(*CURRENT_COLUMNS)
 
 
 def read_rejected_contacts(spark: SparkSession, folder: str) -> DataFrame:
