@@ -26,6 +26,21 @@ def next_offsets(records: DataFrame, metadata: str = NO_METADATA) -> DataFrame:
         F.lit(metadata).alias("metadata"))
 
 
+def as_commits(positions: DataFrame, group_id: str) -> DataFrame:
+    """Positions (topic, partition, next_offset, metadata) as commit rows of a
+    consumer group, stamped now, in the schema a restarting consumer reads."""
+    return positions.select(F.lit(group_id).alias("group_id"), *PARTITION, "next_offset",
+                            "metadata", F.current_timestamp().alias("committed_at"))
+
+
+def commit_positions(positions: DataFrame, group_id: str, store: str) -> DataFrame:
+    """Append the positions to a commit store and return the group's current
+    positions as read back from it (what the group resumes from)."""
+    as_commits(positions, group_id).write.mode("append").parquet(store)
+    commits = positions.sparkSession.read.parquet(store)
+    return current_positions(commits.where(F.col("group_id") == F.lit(group_id)))
+
+
 def partition_bounds(records: DataFrame) -> DataFrame:
     """Earliest and last offset and distinct record count of every non-empty partition."""
     return records.groupBy(*PARTITION).agg(

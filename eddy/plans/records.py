@@ -77,10 +77,16 @@ def seek_relative(spark: SparkSession, folder: str, group: str = DEFAULT_GROUP,
         "topic", "partition", "offset")
 
 
-def next_offsets(spark: SparkSession, folder: str) -> DataFrame:
-    """Resume points, stored where a consumer reads them on restart."""
-    store = f"{new_run_dir(spark, 'stored-offsets')}/offsets"
-    return write_version(offsets.next_offsets(_records(spark, folder)), store)
+# Consumer group whose progress the archive reader stores.
+ARCHIVE_GROUP = "record-archiver"
+
+
+def next_offsets(spark: SparkSession, folder: str, group: str = ARCHIVE_GROUP) -> DataFrame:
+    """Resume points after processing every record, committed to a commit store in
+    the schema a restarting consumer reads, and returned as read back."""
+    store = f"{new_run_dir(spark, 'stored-offsets')}/commits"
+    stored = offsets.commit_positions(offsets.next_offsets(_records(spark, folder)), group, store)
+    return stored.select("topic", "partition", "next_offset", "metadata")
 
 
 def topic_partition_bounds(spark: SparkSession, folder: str) -> DataFrame:
