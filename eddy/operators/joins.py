@@ -35,14 +35,21 @@ def estimated_row_bytes(schema: T.StructType) -> int:
 
 
 def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
-                max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+                max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+                null_safe: bool = False) -> DataFrame:
     """Join ``big`` to a derived lookup table ``small``.
 
     The lookup side is materialised once (it is usually an aggregate), its size
     measured (rows times the estimated row width) and only then broadcast; a
-    larger one is shuffle-joined.
+    larger one is shuffle-joined. With ``null_safe`` the key columns (names in
+    ``on``) also match when both are null, so a null key is a key of its own.
     """
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
     if small.count() * estimated_row_bytes(small.schema) <= max_broadcast_bytes:
         small = F.broadcast(small)
-    return big.join(small, on, how)
+    if not null_safe:
+        return big.join(small, on, how)
+    keys = [on] if isinstance(on, str) else list(on)
+    renamed = small.withColumnsRenamed({k: f"_lookup_{k}" for k in keys})
+    cond = [big[k].eqNullSafe(renamed[f"_lookup_{k}"]) for k in keys]
+    return big.join(renamed, cond, how).drop(*[f"_lookup_{k}" for k in keys])

@@ -32,7 +32,8 @@ _LOCAL_AGG = {
 }
 
 
-def _combine(kind: str, before: Column, local: Column) -> Column:
+def combine(kind: str, before: Column, local: Column) -> Column:
+    """Running value after ``before`` (earlier rows) followed by ``local``."""
     if kind in ("count", "sum"):
         return F.when(before.isNull(), local).when(local.isNull(), before).otherwise(before + local)
     if kind == "product":
@@ -83,7 +84,23 @@ def ordered_scan(df: DataFrame, group: Sequence[str], order: Sequence[Column | s
     # Null-safe on the group columns: a null key is a group of its own.
     cond = [local[k].eqNullSafe(befores[f"_k_{i}"]) for i, k in enumerate(keys)]
     joined = local.join(befores, cond, "left").drop(*[f"_k_{i}" for i in range(len(keys))])
-    out = {name: _combine(kind, F.col(f"_b_{name}"), F.col(f"_l_{name}"))
+    out = {name: combine(kind, F.col(f"_b_{name}"), F.col(f"_l_{name}"))
            for name, (kind, _) in aggs.items()}
     drop = ["_chunk", "_pos"] + [f"_l_{n}" for n in aggs] + [f"_b_{n}" for n in aggs]
     return joined.withColumns(out).drop(*drop)
+
+
+def group_totals(df: DataFrame, group: Sequence[str], order: Sequence[Column | str],
+                 aggs: Mapping[str, tuple[str, Column | str | None]]) -> DataFrame:
+    """One row per group with each aggregate over all its rows (the value a
+    running aggregate reaches at the group's last row)."""
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    cols = []
+    for name, (kind, value) in aggs.items():
+        value_col = F.lit(1) if value is None else (F.col(value) if isinstance(value, str) else value)
+        if kind == "last":
+            cols.append(F.max_by(value_col, F.when(value_col.isNotNull(), F.struct(*order_cols)))
+                        .alias(name))
+        else:
+            cols.append(_LOCAL_AGG[kind](value_col).alias(name))
+    return df.groupBy(*group).agg(*cols)

@@ -1,142 +1,148 @@
-"""Streaming pricing and running sums with per-key state across micro-batches.
+"""Streaming pricing and running sums with per-name state across micro-batches.
 
 Requests and price factors are connected into one event stream (a tagged
-union, ``operators.offers.connect``), keyed by item name. Spark's
-``applyInPandasWithState`` hands each micro-batch's events of one name to a
-pandas function together with that name's state; the events are put in stream
-order (ts, factors before requests, id) and folded into the state:
+union, ``operators.offers.connect``), keyed by item name and ordered by
+(ts, factors before requests, id). Each micro-batch (``foreachBatch``):
+
+1. runs the distributed ordered scan over its own events, so a name holding a
+   large share of the batch is still spread over many tasks;
+2. joins every row to the state its name reached after the earlier batches
+   (one row per name, broadcast when its measured size allows) and combines
+   the two running values;
+3. writes the output rows and the new per-name state (previous state folded
+   with this batch's totals) under its batch id.
+
+The aggregates are:
 
 * ``product``: each request is priced with the product of every earlier factor
-  of its name (state: the running product and whether any factor was seen);
-* ``last``: each request takes the latest earlier factor, default 1.0
-  (state: the latest factor);
-* ``sum``: each request carries the running sum of quantities (state: the sum).
-
-State is kept in the checkpointed state store, so a restarted query continues
-every name where it stopped. Events must arrive in stream order, as the
-connected log delivers them; one name's events of one micro-batch are handled
-by one task.
+  of its name;
+* ``last``: each request takes the latest earlier factor, default 1.0;
+* ``sum``: each request carries the running sum of quantities.
+
+State is a table written per batch id, and every write replaces an earlier
+attempt of the same batch, so a stopped or failed query resumes exactly where
+its checkpoint says. Events must arrive in stream order, as the connected log
+delivers them. The snapshot pricing reads the factor table again for every
+micro-batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from eddy.operators.joins import lookup_join
 from eddy.operators.offers import FACTOR_SIDE, REGULAR, factor_snapshot, offers_from_snapshot
-from eddy.streaming.batches import write_batch
+from eddy.operators.scan import combine, group_totals, ordered_scan
+from eddy.streaming.batches import batch_path, read_batches, write_batch
 
 EVENT_ORDER = ["ts", "side", "seq"]
 CONNECTED_SCHEMA = ("name string, ts timestamp, side int, seq bigint, factor double, "
                     "request_id bigint, price double")
 REQUEST_SCHEMA = "request_id bigint, name string, quantity int, price double, ts timestamp"
-PRICED_SCHEMA = "request_id bigint, name string, price double, factor double"
-PRICE_STATE_SCHEMA = "value double, seen boolean"
-SUM_SCHEMA = "request_id bigint, name string, quantity int, running_sum bigint"
-SUM_STATE_SCHEMA = "total bigint"
-
-
-def _ordered(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    events = pd.concat(list(chunks), ignore_index=True)
-    return events.sort_values(EVENT_ORDER, kind="mergesort", ignore_index=True)
-
-
-def _price_events(kind: str):
-    def fold(key, chunks, state):
-        events = _ordered(chunks)
-        value, seen = state.get if state.exists else (1.0 if kind == "product" else None, False)
-        is_factor = (events["side"] == FACTOR_SIDE) & events["factor"].notna()
-        if kind == "product":
-            steps = np.where(is_factor, events["factor"].fillna(1.0), 1.0)
-            running = value * np.cumprod(steps)
-            applied = np.where(seen | np.cumsum(is_factor).astype(bool), running, np.nan)
-            new_value, new_seen = (float(running[-1]) if len(running) else value,
-                                   bool(seen or is_factor.any()))
-        else:
-            latest = events["factor"].where(is_factor).ffill()
-            if seen:
-                latest = latest.fillna(value)
-            applied = latest.to_numpy(dtype=float)
-            known = latest.dropna()
-            new_value, new_seen = ((float(known.iloc[-1]), True) if len(known) else (value, seen))
-        state.update((new_value, new_seen))
-        requests = events["side"] != FACTOR_SIDE
-        yield pd.DataFrame({
-            "request_id": events.loc[requests, "request_id"].astype("int64"),
-            "name": events.loc[requests, "name"],
-            "price": events.loc[requests, "price"].astype(float),
-            "factor": applied[requests.to_numpy()],
-        })
-    return fold
-
-
-def _running_sum(key, chunks, state):
-    events = _ordered(chunks)
-    total = state.get[0] if state.exists else 0
-    sums = total + events["quantity"].astype("int64").cumsum()
-    if len(sums):
-        state.update((int(sums.iloc[-1]),))
-    yield pd.DataFrame({"request_id": events["request_id"].astype("int64"),
-                        "name": events["name"], "quantity": events["quantity"].astype("int32"),
-                        "running_sum": sums.astype("int64")})
-
-
-def priced_stream(events: DataFrame, kind: str) -> DataFrame:
-    """Requests priced from the connected event stream (``kind``: product or last).
-
-    Requests without a name match no factor and bypass the keyed state.
-    """
-    if kind not in ("product", "last"):
-        raise ValueError("kind must be 'product' or 'last'")
-    named = events.where(F.col("name").isNotNull()).groupBy("name").applyInPandasWithState(
-        _price_events(kind), PRICED_SCHEMA, PRICE_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-    unnamed = events.where(F.col("name").isNull() & (F.col("side") != F.lit(FACTOR_SIDE))).select(
-        "request_id", "name", "price", F.lit(None).cast("double").alias("factor"))
-    return named.unionByName(unnamed)
-
-
-def offers_from_stream(priced: DataFrame, kind: str, default: float = 1.0) -> DataFrame:
-    """Offer rows: cumulative offers carry no factor column, latest offers do."""
-    factor = F.coalesce(F.col("factor"), F.lit(default))
-    cols = ["request_id", "name", F.lit(REGULAR).alias("offer_type"),
-            (F.col("price") * factor).alias("price")]
-    if kind == "last":
-        cols.append(factor.alias("factor"))
-    return priced.select(*cols)
-
-
-def running_sum_stream(requests: DataFrame) -> DataFrame:
-    """Running quantity per name (null names form one key), in (ts, request_id) order."""
-    events = requests.select("name", "ts", F.lit(1).alias("side"),
-                             F.col("request_id").alias("seq"), "request_id", "quantity")
-    return events.groupBy("name").applyInPandasWithState(
-        _running_sum, SUM_SCHEMA, SUM_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+FACTOR_SCHEMA = "factor_id bigint, name string, factor double, ts timestamp"
+KEY = ["name"]
 
 
-def read_stream(spark, folder: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1) -> DataFrame:
     """Parquet files arriving in ``folder`` as a stream with a declared schema."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(folder))
 
 
-def start_append(rows: DataFrame, output: str, checkpoint: str,
-                 available_now: bool = True) -> StreamingQuery:
-    """Append the rows to a Parquet folder through the file sink (exactly once)."""
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("path", output).option("checkpointLocation", checkpoint))
+def _state_schema(kind: str) -> str:
+    return f"name string, state {'bigint' if kind == 'sum' else 'double'}"
+
+
+def keyed_running(batch: DataFrame, kind: str, value: str, order: list[str],
+                  previous: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """(rows with ``state`` = running value of their name, new per-name state).
+
+    ``previous`` is the per-name state after the earlier batches (name, state).
+    """
+    aggs = {"state": (kind, value)}
+    scanned = ordered_scan(batch, KEY, order, aggs)
+    totals = group_totals(batch, KEY, order, aggs)
+    if previous is None:
+        return scanned, totals
+    carried = previous.withColumnRenamed("state", "_carried")
+    rows = lookup_join(scanned, carried, KEY, "left", null_safe=True)
+    rows = rows.withColumn("state", combine(kind, F.col("_carried"), F.col("state"))).drop("_carried")
+    both = (previous.withColumn("_o", F.lit(0))
+            .unionByName(totals.withColumn("_o", F.lit(1))))
+    fold = {"sum": F.sum("state"), "product": F.product("state"),
+            "last": F.max_by("state", F.when(F.col("state").isNotNull(), F.col("_o")))}[kind]
+    return rows, both.groupBy(*KEY).agg(fold.alias("state"))
+
+
+def start_keyed(events: DataFrame, kind: str, value: str, order: list[str],
+                keep: Callable[[DataFrame], DataFrame], folder: str,
+                available_now: bool = True) -> StreamingQuery:
+    """Run a keyed running aggregate over an event stream; ``keep`` turns the
+    scanned rows into output rows. ``folder`` holds output, state and checkpoint."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            previous = None
+            if batch_id > 0:
+                previous = spark.read.schema(_state_schema(kind)).parquet(
+                    batch_path(f"{folder}/state", batch_id - 1))
+            rows, state = keyed_running(batch, kind, value, order, previous)
+            write_batch(keep(rows), f"{folder}/output", batch_id)
+            write_batch(state, f"{folder}/state", batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = events.writeStream.foreachBatch(handle).option("checkpointLocation",
+                                                            f"{folder}/checkpoint")
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-FACTOR_SCHEMA = "factor_id bigint, name string, factor double, ts timestamp"
+def _offers(kind: str, default: float = 1.0) -> Callable[[DataFrame], DataFrame]:
+    def keep(rows: DataFrame) -> DataFrame:
+        factor = F.coalesce(F.col("state"), F.lit(default))
+        cols = ["request_id", "name", F.lit(REGULAR).alias("offer_type"),
+                (F.col("price") * factor).alias("price")]
+        if kind == "last":
+            cols.append(factor.alias("factor"))
+        return rows.where(F.col("side") != F.lit(FACTOR_SIDE)).select(*cols)
+    return keep
+
+
+def start_pricing(events: DataFrame, kind: str, folder: str,
+                  available_now: bool = True) -> StreamingQuery:
+    """Price the requests of a connected event stream (``kind``: product or last).
+
+    Requests without a name match no factor: their factor column is cleared, so
+    the null name's state never holds a factor.
+    """
+    if kind not in ("product", "last"):
+        raise ValueError("kind must be 'product' or 'last'")
+    priced = events.withColumn("factor", F.when(F.col("name").isNotNull(), F.col("factor")))
+    return start_keyed(priced, kind, "factor", EVENT_ORDER, _offers(kind), folder, available_now)
+
+
+def start_running_sum(requests: DataFrame, folder: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Running quantity per name (null names form one key), in (ts, request_id) order."""
+    values = requests.withColumn("quantity_64", F.col("quantity").cast("bigint"))
+
+    def keep(rows: DataFrame) -> DataFrame:
+        return rows.select("request_id", "name", "quantity", F.col("state").alias("running_sum"))
+
+    return start_keyed(values, "sum", "quantity_64", ["ts", "request_id"], keep, folder,
+                       available_now)
+
+
+def read_output(spark: SparkSession, folder: str) -> DataFrame:
+    return read_batches(spark, f"{folder}/output").drop("batch_id")
 
 
 def start_snapshot_pricing(requests: DataFrame, factors_folder: str, output: str,
