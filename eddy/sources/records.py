@@ -63,9 +63,21 @@ def subscribe_pattern(records: DataFrame, pattern: str) -> DataFrame:
     return distinct_records(records.where(pattern_filter(pattern)))
 
 
+# Longest assignment list applied as a filter (pushed to the scan); longer lists
+# are applied as a semi-join against the broadcast list of pairs.
+MAX_FILTER_PAIRS = 64
+
+
 def assign(records: DataFrame, pairs: Iterable[tuple[str, int]]) -> DataFrame:
     """Explicitly assigned partitions, without any group bookkeeping."""
-    return distinct_records(records.where(partitions_filter(pairs)))
+    pairs = [(str(t), int(p)) for t, p in pairs]
+    if len(pairs) <= MAX_FILTER_PAIRS:
+        return distinct_records(records.where(partitions_filter(pairs)))
+    wanted = records.sparkSession.createDataFrame(pairs, "topic string, partition int")
+    topics = sorted({t for t, _ in pairs})
+    picked = records.where(topics_filter(topics)).join(F.broadcast(wanted),
+                                                       ["topic", "partition"], "left_semi")
+    return distinct_records(picked)
 
 
 def kafka_options(bootstrap: str, *, topics: Iterable[str] | None = None,

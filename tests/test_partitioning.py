@@ -24,3 +24,15 @@ def test_range_partitions_are_ordered(spark):
         F.min("v").alias("lo"), F.max("v").alias("hi")).collect())
     assert len(bounds) > 1
     assert all(a[2] <= b[1] for a, b in zip(bounds, bounds[1:]))
+
+
+def test_long_assignment_lists_read_the_same_records(spark, small_tables):
+    from eddy.sources import records as rec
+    from eddy.sources.tables import read_table
+    records = read_table(spark, small_tables, "topic_records")
+    # Made-up assignment: real pairs plus many that hold no records.
+    pairs = [("customerCountries", p) for p in (0, 3)] + [("nowhere", p) for p in range(100)]
+    few = rec.assign(records, pairs[:2])
+    many = rec.assign(records, pairs)
+    assert sorted(few.collect()) == sorted(many.collect())
+    assert few.count() > 0
