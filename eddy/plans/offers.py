@@ -18,10 +18,14 @@ def _factors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def offers_cumulative(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request priced with every earlier factor of its name, over whole tables with the
+    distributed ordered scan."""
     return offers.offers_cumulative(_requests(spark, folder), _factors(spark, folder))
 
 
 def offers_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request priced with the latest earlier factor of its name (default 1.0), over whole
+    tables."""
     return offers.offers_latest(_requests(spark, folder), _factors(spark, folder))
 
 
@@ -31,6 +35,7 @@ def offers_broadcast_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyed_running_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request with the running sum of quantities of its name, over whole tables."""
     return running.keyed_running_sum(_requests(spark, folder), "name", ["ts", "request_id"],
                                      "quantity").select("request_id", "name", "quantity",
                                                         "running_sum")

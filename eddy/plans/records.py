@@ -46,18 +46,21 @@ def consume_topics_audit_batch(spark: SparkSession, folder: str,
 
 
 def records_to_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer-country record as a one-entry JSON object mapping key to value."""
     picked = rec.subscribe(_records(spark, folder), [CUSTOMER_COUNTRIES])
     return picked.select("partition", "offset", one_entry_json(
         utf8_text(F.col("key")), utf8_text(F.col("value"))).alias("json"))
 
 
 def subscribe_topic_pattern(spark: SparkSession, folder: str, pattern: str = "test.*") -> DataFrame:
+    """Every record of the topics whose whole name matches ``pattern``."""
     return rec.subscribe_pattern(_records(spark, folder), pattern).select(
         "topic", "partition", "offset", "key", "value", "ts")
 
 
 def assign_partitions(spark: SparkSession, folder: str,
                       pairs: Sequence[tuple[str, int]] = DEFAULT_ASSIGNMENT) -> DataFrame:
+    """Every record of an explicitly assigned list of (topic, partition) pairs."""
     return rec.assign(_records(spark, folder), pairs).select(
         "topic", "partition", "offset", "key", "value")
 
@@ -65,6 +68,8 @@ def assign_partitions(spark: SparkSession, folder: str,
 def resume_from_committed_offsets(spark: SparkSession, folder: str, group: str = DEFAULT_GROUP,
                                   topics: Sequence[str] = (CUSTOMER_COUNTRIES,),
                                   reset: str = "latest") -> DataFrame:
+    """Records a consumer group reads when it resumes at its stored positions, falling back to the
+    earliest or latest record where a position is missing or out of range."""
     return offsets.resume_from_committed(
         _records(spark, folder), _commits(spark, folder), group, topics, reset).select(
         "topic", "partition", "offset", "key", "value")
@@ -72,6 +77,8 @@ def resume_from_committed_offsets(spark: SparkSession, folder: str, group: str =
 
 def seek_relative(spark: SparkSession, folder: str, group: str = DEFAULT_GROUP,
                   topics: Sequence[str] = (CUSTOMER_COUNTRIES,), shift: int = -100) -> DataFrame:
+    """Records read after moving each partition's stored position by ``shift``, clamped to the
+    partition's bounds."""
     return offsets.seek_relative(
         _records(spark, folder), _commits(spark, folder), group, topics, shift).select(
         "topic", "partition", "offset")
@@ -90,14 +97,17 @@ def next_offsets(spark: SparkSession, folder: str, group: str = ARCHIVE_GROUP) -
 
 
 def topic_partition_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest and last offset and distinct record count of every non-empty partition."""
     return offsets.partition_bounds(_records(spark, folder))
 
 
 def current_committed_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """The current stored position of every group in every partition it has committed."""
     return offsets.current_positions(_commits(spark, folder))
 
 
 def consumer_group_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each group is behind the end of every partition of the topics it committed to."""
     return offsets.group_lag(_commits(spark, folder), _records(spark, folder))
 
 
@@ -113,22 +123,27 @@ def compact_customer_countries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customers_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers per country in the compacted customer-country topic."""
     return compaction.customers_per_country(compacted_customer_countries(_records(spark, folder)))
 
 
 def route_default_partition(spark: SparkSession, folder: str, n: int = 6) -> DataFrame:
+    """The partition the default producer gives every record: murmur2 of the key, null keys spread
+    evenly."""
     distinct = rec.distinct_records(_records(spark, folder))
     return routing.route_default(distinct, n).select("topic", "partition", "offset", "new_partition")
 
 
 def route_hot_key_partition(spark: SparkSession, folder: str, hot_key: str = HOT_KEY,
                             n: int = 6) -> DataFrame:
+    """Hot-key routing of the customer-country records: the hot key alone in the last partition."""
     picked = rec.subscribe(_records(spark, folder), [CUSTOMER_COUNTRIES])
     return routing.route_hot_key(picked, hot_key, n).select("partition", "offset", "new_partition")
 
 
 def hot_key_partition_load(spark: SparkSession, folder: str, hot_key: str = HOT_KEY,
                            n: int = 6) -> DataFrame:
+    """Records per partition under default and hot-key routing, zero counts included."""
     keyed = rec.subscribe(_records(spark, folder), [CUSTOMER_COUNTRIES]).where(
         F.col("key").isNotNull())
     default = routing.partition_load(routing.route_default(keyed, n), "default", n)

@@ -29,23 +29,28 @@ def _pickups(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_assign_fixed(spark: SparkSession, folder: str,
                         centres: Sequence[tuple[float, float]] = DEFAULT_CENTRES) -> DataFrame:
+    """Every pickup with coordinates labelled with the nearest given centre."""
     return clustering.assign_fixed(_pickups(spark, folder), centres).select(
         "dt", "lat", "lon", "base", "prediction")
 
 
 def pickups_by_hour_cluster(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickups per hour of day and nearest fixed centre (unparseable times form a null hour)."""
     return clustering.hour_cluster_counts(kmeans_assign_fixed(spark, folder))
 
 
 def pickups_by_cluster(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickups per nearest fixed centre."""
     return clustering.cluster_counts(kmeans_assign_fixed(spark, folder))
 
 
 def busiest_hour_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty (hour, cluster) pairs with the most pickups, ranked."""
     return clustering.busiest(pickups_by_hour_cluster(spark, folder), 20)
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickups with coordinates split 70/30 into train and test by a seeded draw per row."""
     trips = clustering.with_coordinates(_pickups(spark, folder)).select("dt", "lat", "lon", "base")
     return clustering.label_split(trips)
 

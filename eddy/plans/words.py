@@ -31,6 +31,8 @@ def streaming_word_count_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_count_running_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per token occurrence with the count of its word so far in stream order (arrival,
+    line, position)."""
     return wordcount.running_word_counts(_lines(spark, folder), LINE_ORDER).select(
         "line_id", "position", "word", "running_count")
 
