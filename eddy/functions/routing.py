@@ -71,17 +71,28 @@ def murmur2(key: Column) -> Column:
     return _murmur2_udf()(key)
 
 
-def default_partition(key: Column, partitions: int) -> Column:
-    """Keyed records: (murmur2 & 0x7fffffff) mod n."""
-    return F.pmod(murmur2(key).bitwiseAND(F.lit(0x7FFFFFFF)), F.lit(partitions))
+def default_partition_of_hash(hashed: Column, partitions: int) -> Column:
+    """(murmur2 & 0x7fffffff) mod n, from a computed murmur2 value."""
+    return F.pmod(hashed.bitwiseAND(F.lit(0x7FFFFFFF)), F.lit(partitions))
 
 
-def hot_key_partition(key_text: Column, key_bytes: Column, hot_key: str, partitions: int) -> Column:
+def hot_key_partition_of_hash(key_text: Column, hashed: Column, hot_key: str,
+                              partitions: int) -> Column:
     """The hot key gets the last partition; other keys |murmur2| mod (n - 1), the
     absolute value taken in 64 bits. Null keys give null (they are rejected)."""
     if partitions < 2:
         raise ValueError("hot-key routing needs at least two partitions")
-    hashed = F.pmod(F.abs(murmur2(key_bytes).cast("long")), F.lit(partitions - 1)).cast("int")
+    spread = F.pmod(F.abs(hashed.cast("long")), F.lit(partitions - 1)).cast("int")
     return (F.when(key_text.isNull(), F.lit(None).cast("int"))
             .when(key_text == F.lit(hot_key), F.lit(partitions - 1))
-            .otherwise(hashed))
+            .otherwise(spread))
+
+
+def default_partition(key: Column, partitions: int) -> Column:
+    """Keyed records: (murmur2 & 0x7fffffff) mod n."""
+    return default_partition_of_hash(murmur2(key), partitions)
+
+
+def hot_key_partition(key_text: Column, key_bytes: Column, hot_key: str, partitions: int) -> Column:
+    """Hot-key routing computed from the key bytes."""
+    return hot_key_partition_of_hash(key_text, murmur2(key_bytes), hot_key, partitions)

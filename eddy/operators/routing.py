@@ -61,12 +61,15 @@ def route_hot_key(records: DataFrame, hot_key: str, partitions: int = 6) -> Data
                         hot_key_partition(utf8_text(F.col("key")), F.col("key"), hot_key, partitions)))
 
 
-def partition_load(routed: DataFrame, router: str, partitions: int) -> DataFrame:
-    """Records per target partition 0..n-1, zero counts included."""
+def partition_load(routed: DataFrame, router: str, partitions: int,
+                   weight: str | None = None) -> DataFrame:
+    """Records per target partition 0..n-1, zero counts included; ``weight`` names
+    a column of pre-aggregated record counts."""
     spark = routed.sparkSession
     slots = spark.range(partitions).select(F.col("id").cast("int").alias("partition"))
+    amount = F.count(F.lit(1)) if weight is None else F.sum(weight)
     counts = routed.groupBy(F.col("new_partition").alias("partition")).agg(
-        F.count(F.lit(1)).alias("records"))
+        amount.alias("records"))
     return (slots.join(counts, "partition", "left")
             .select(F.lit(router).alias("router"), "partition",
                     F.coalesce("records", F.lit(0)).cast("bigint").alias("records")))

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.functions.records import audit_line, one_entry_json, utf8_text
+from eddy.functions.routing import (default_partition_of_hash, hot_key_partition_of_hash,
+                                    murmur2)
 from eddy.operators import compaction, offsets, publish, routing
 from eddy.operators.sinks import write_version
 from eddy.session import new_run_dir
@@ -143,11 +145,22 @@ def route_hot_key_partition(spark: SparkSession, folder: str, hot_key: str = HOT
 
 def hot_key_partition_load(spark: SparkSession, folder: str, hot_key: str = HOT_KEY,
                            n: int = 6) -> DataFrame:
-    """Records per partition under default and hot-key routing, zero counts included."""
+    """Records per partition under default and hot-key routing, zero counts included.
+
+    Each key is hashed once; both routers derive their partition from that hash.
+    """
     keyed = rec.subscribe(_records(spark, folder), [CUSTOMER_COUNTRIES]).where(
-        F.col("key").isNotNull())
-    default = routing.partition_load(routing.route_default(keyed, n), "default", n)
-    hot = routing.partition_load(routing.route_hot_key(keyed, hot_key, n), "hot_key", n)
+        F.col("key").isNotNull()).select("key", murmur2(F.col("key")).alias("_hash"))
+    routed = keyed.select(
+        default_partition_of_hash(F.col("_hash"), n).alias("default"),
+        hot_key_partition_of_hash(utf8_text(F.col("key")), F.col("_hash"), hot_key, n)
+        .alias("hot_key"))
+    load = routed.groupBy("default", "hot_key").agg(F.count(F.lit(1)).alias("records"))
+    load = load.persist()
+    default = routing.partition_load(load.select(F.col("default").alias("new_partition"),
+                                                 "records"), "default", n, weight="records")
+    hot = routing.partition_load(load.select(F.col("hot_key").alias("new_partition"),
+                                             "records"), "hot_key", n, weight="records")
     return default.unionByName(hot)
 
 
