@@ -47,8 +47,13 @@ def label_split(trips: DataFrame, train_weight: float = TRAIN_WEIGHT,
 
 
 def fit_kmeans(train: DataFrame, k: int = 8, seed: int = SPLIT_SEED, max_iter: int = 100,
-               tol: float = 1e-9) -> KMeansModel:
-    """Fit k-means on (lat, lon); the assembled training rows are cached during the fit."""
+               tol: float = 1e-5) -> KMeansModel:
+    """Fit k-means on (lat, lon); the assembled training rows are cached during the fit.
+
+    Each iteration is one pass over the training rows; it stops when no centre
+    moves more than ``tol`` degrees, which leaves every centre within ``tol`` of
+    the mean of its points.
+    """
     features = assemble(train.select("lat", "lon")).select(FEATURES)
     features = features.persist(StorageLevel.MEMORY_AND_DISK)
     try:
