@@ -8,6 +8,11 @@ adds the totals of the earlier chunks of the same group -- a two-level
 distributed prefix scan. Chunks are bounded by the range partition size and
 the chunk-summary table has about (#groups + #partitions) rows.
 
+Plan: the full input is shuffled by range, then by (chunk, group) for the
+local window; the windowed rows are persisted once and feed both the chunk
+totals (already clustered, so only a partial aggregate moves) and the final
+join with the chunk prefixes, which are small and broadcast when they fit.
+
 Supported kinds (inclusive of the current row, in order):
     "count"   -- number of rows so far
     "sum"     -- running sum of non-null values (null until the first value)
