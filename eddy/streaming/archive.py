@@ -64,9 +64,10 @@ def stored_positions(spark: SparkSession, archive: str) -> DataFrame:
 def start_bounded_consumer(records: DataFrame, folder: str,
                            available_now: bool = True) -> StreamingQuery:
     """Consume records in bounded micro-batches: each batch writes the records it
-    consumed under its batch id, then its progress is saved in the checkpoint."""
+    consumed under its batch id (one write, no shuffle), then its progress is
+    saved in the checkpoint."""
     def consume(batch: DataFrame, batch_id: int) -> None:
-        write_batch(distinct_records(batch.select(*RECORD_COLUMNS)), f"{folder}/consumed", batch_id)
+        write_batch(batch.select(*RECORD_COLUMNS), f"{folder}/consumed", batch_id)
 
     writer = records.writeStream.foreachBatch(consume).option(
         "checkpointLocation", f"{folder}/checkpoint")
@@ -74,16 +75,19 @@ def start_bounded_consumer(records: DataFrame, folder: str,
 
 
 def read_consumed(spark: SparkSession, folder: str) -> DataFrame:
-    """Every consumed record with the batch that consumed it."""
-    return read_batches(spark, f"{folder}/consumed", RECORD_SCHEMA)
+    """Every consumed record with the batch that consumed it (copies of a record
+    delivered in one batch appear once)."""
+    return read_batches(spark, f"{folder}/consumed", RECORD_SCHEMA).dropDuplicates(
+        [*RECORD_ID, "batch_id"])
 
 
 def read_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Progress saved after each batch: batch_id, topic, partition, next offset to
-    read and the number of records the batch consumed from the partition."""
-    return (read_consumed(spark, folder).groupBy("batch_id", "topic", "partition")
+    read and the number of distinct records the batch consumed from the partition."""
+    return (read_batches(spark, f"{folder}/consumed", RECORD_SCHEMA)
+            .groupBy("batch_id", "topic", "partition")
             .agg((F.max("offset") + F.lit(1)).alias("next_offset"),
-                 F.count(F.lit(1)).alias("records")))
+                 F.count_distinct("offset").alias("records")))
 
 
 AUDIT_SCHEMA = ("topic string, partition int, offset bigint, key string, value string, "
