@@ -25,10 +25,13 @@ from eddy.streaming.batches import batch_path, last_batch_id, read_batches, writ
 
 WINDOW = "5 seconds"
 LINE_SCHEMA = "line_id bigint, line string, arrived_at timestamp"
-OPEN_SCHEMA = "window_start timestamp, window_end timestamp, word string, count bigint"
 COUNT_SCHEMA = ("window_start timestamp, window_end timestamp, word string, count bigint, "
                 "line string")
-CARRY_SCHEMA = "newest timestamp"
+# One state table per batch: open window counts (kind 'window') and one row
+# (kind 'carry') holding the newest arrival stamp seen so far.
+STATE_SCHEMA = ("kind string, window_start timestamp, window_end timestamp, word string, "
+                "count bigint, newest timestamp")
+WINDOW_COLUMNS = ["window_start", "window_end", "word", "count"]
 
 Sink = Callable[[DataFrame, int], None]
 
@@ -83,12 +86,11 @@ def start_windowed_word_count(lines: DataFrame, run: WindowedCountRun, sink: Sin
         counts = _window_counts(batch, splitter)
         newest = batch.agg(F.max("arrived_at")).first()[0]
         if batch_id > 0:
-            previous = spark.read.schema(OPEN_SCHEMA).parquet(
-                batch_path(f"{run.state}/open", batch_id - 1))
+            state = spark.read.schema(STATE_SCHEMA).parquet(batch_path(run.state, batch_id - 1))
+            previous = state.where(F.col("kind") == F.lit("window")).select(*WINDOW_COLUMNS)
             counts = previous.unionByName(counts).groupBy("window_start", "window_end", "word") \
                 .agg(F.sum("count").alias("count"))
-            before = spark.read.schema(CARRY_SCHEMA).parquet(
-                batch_path(f"{run.state}/carry", batch_id - 1)).first()[0]
+            before = state.where(F.col("kind") == F.lit("carry")).first()["newest"]
             newest = _latest(newest, before)
         counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -97,9 +99,11 @@ def start_windowed_word_count(lines: DataFrame, run: WindowedCountRun, sink: Sin
             deliver(complete, batch_id)
             write_batch(complete, run.output, batch_id)
             complete.unpersist()
-            write_batch(counts.where(~closed), f"{run.state}/open", batch_id)
-            write_batch(spark.createDataFrame([(newest,)], CARRY_SCHEMA).coalesce(1),
-                        f"{run.state}/carry", batch_id)
+            still_open = counts.where(~closed).select(
+                F.lit("window").alias("kind"), *WINDOW_COLUMNS,
+                F.lit(None).cast("timestamp").alias("newest"))
+            carry = spark.createDataFrame([("carry", None, None, None, None, newest)], STATE_SCHEMA)
+            write_batch(still_open.unionByName(carry), run.state, batch_id)
         finally:
             counts.unpersist()
 
@@ -112,11 +116,11 @@ def start_windowed_word_count(lines: DataFrame, run: WindowedCountRun, sink: Sin
 def close_open_windows(spark: SparkSession, run: WindowedCountRun, sink: Sink | None = None) -> None:
     """The input has ended: deliver every window still open after the last batch
     (written as the batch after it, so a repeated call replaces itself)."""
-    last = last_batch_id(spark, f"{run.state}/open")
+    last = last_batch_id(spark, run.state)
     if last is None:
         return
-    rest = _with_lines(spark.read.schema(OPEN_SCHEMA).parquet(
-        batch_path(f"{run.state}/open", last)))
+    state = spark.read.schema(STATE_SCHEMA).parquet(batch_path(run.state, last))
+    rest = _with_lines(state.where(F.col("kind") == F.lit("window")).select(*WINDOW_COLUMNS))
     (sink or text_sink(run.lines))(rest, last + 1)
     write_batch(rest, run.output, last + 1)
 
