@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -63,3 +63,16 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never-reused folder for one run of ``job`` below the shared root."""
     return f"{shared_root(spark)}/eddy-{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(frame: DataFrame, job: str) -> DataFrame:
+    """Write ``frame`` to a fresh folder below the shared root and return the copy.
+
+    The copy has no lineage behind it, survives lost executors, is never mistaken
+    for a later run's result, and tells Spark its real size, so the next join is
+    planned (and broadcast, if small enough) on measured bytes.
+    """
+    spark = frame.sparkSession
+    path = new_run_dir(spark, job)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
