@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import language, mixing, packing, quality, rules, tokenfiles, toxicity
+from eddy.llm import language, mixing, neardup, packing, quality, rules, tokenfiles, toxicity
 from eddy.llm.splits import id_remainder, with_label
 from eddy.llm.tokens import share_tokenizer
 from eddy.sources.tables import read_table
@@ -42,6 +42,11 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group near-duplicate documents and mark one of each group to keep."""
+    return neardup.near_duplicates(read_table(spark, folder, "documents"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score each document's quality, having learnt from two thirds of the labelled ones."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
