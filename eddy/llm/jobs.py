@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import language, mixing, neardup, packing, quality, rules, tokenfiles, toxicity
+from eddy.llm import language, maxent, mixing, neardup, packing, quality, rules, tokenfiles, toxicity
 from eddy.llm.splits import id_remainder, with_label
 from eddy.llm.tokens import share_tokenizer
 from eddy.sources.tables import read_table
@@ -58,6 +58,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Score each document by a language model of four fifths of the corpus."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = maxent.score_texts(docs, docs.where(id_remainder(F.col("doc_id"), 5) != 1))
+    return scored.withColumn("held_out", id_remainder(F.col("doc_id"), 5) == 1)
+
+
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as packed token files and list what they hold, document by document."""
     tokenizer = share_tokenizer(spark, "byte_bpe_50k.json")

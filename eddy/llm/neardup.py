@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -184,7 +185,7 @@ def compare_groups(members: DataFrame) -> DataFrame:
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        for batch in (*batches, None):
+        for batch in chain(batches, [None]):
             table = pa.Table.from_batches([b for b in (held, batch) if b is not None]) \
                 if held is not None or batch is not None else None
             if table is None or not len(table):

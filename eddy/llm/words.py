@@ -42,7 +42,8 @@ def _power_table(base: int, size: int) -> np.ndarray:
     return table[:size]
 
 
-def _hash_bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_bytes(data: np.ndarray, offsets: np.ndarray,
+                last: int | None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in ``data``, and where each text's words start among them."""
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
@@ -53,11 +54,12 @@ def _hash_bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ends = np.flatnonzero(inside & np.concatenate((~inside[1:] | edge[1:-1], [True]))) + 1
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_LETTERS[data] * _power_table(_BASE, len(data)), out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data))[starts]
+    begins = starts if last is None else np.maximum(starts, ends - last)
+    hashes = (sums[ends] - sums[begins]) * _power_table(_INVERSE, len(data))[begins]
     return mix(hashes), np.searchsorted(starts, offsets)
 
 
-def _hash_long(data: np.ndarray) -> np.ndarray:
+def _hash_long(data: np.ndarray, last: int | None) -> np.ndarray:
     """Word hashes of one long text, cut at spaces into pieces of bounded size."""
     parts, at = [], 0
     while at < len(data):
@@ -68,16 +70,17 @@ def _hash_long(data: np.ndarray) -> np.ndarray:
                 end += int(spaces[0])
                 break
             end = min(end + GROUP_BYTES, len(data))
-        parts.append(_hash_bytes(data[at:end], np.array([0, end - at]))[0])
+        parts.append(_hash_bytes(data[at:end], np.array([0, end - at]), last)[0])
         at = end
     return np.concatenate(parts)
 
 
-def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def word_hashes(texts: pa.Array,
+                last: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first text, word hashes, word offsets) for groups of consecutive texts.
 
     Text ``first + i`` of a group has the words ``hashes[offsets[i]:offsets[i + 1]]``.
-    A null text has none.
+    A null text has none. With ``last``, only the last so many bytes of a word count.
     """
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     _, offsets, data = texts.buffers()
@@ -85,12 +88,12 @@ def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + GROUP_BYTES, "right")) - 1
-        last = min(max(last, first + 1), len(texts))
-        span = data[offsets[first]:offsets[last]]
-        if last == first + 1 and len(span) > GROUP_BYTES:
-            hashes = _hash_long(span)
+        until = int(np.searchsorted(offsets, offsets[first] + GROUP_BYTES, "right")) - 1
+        until = min(max(until, first + 1), len(texts))
+        span = data[offsets[first]:offsets[until]]
+        if until == first + 1 and len(span) > GROUP_BYTES:
+            hashes = _hash_long(span, last)
             yield first, hashes, np.array([0, len(hashes)])
         else:
-            yield first, *_hash_bytes(span, offsets[first:last + 1] - offsets[first])
-        first = last
+            yield first, *_hash_bytes(span, offsets[first:until + 1] - offsets[first], last)
+        first = until
