@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import language, maxent, mixing, neardup, packing, quality, rules, tokenfiles, toxicity
+from eddy.llm import language, maxent, mixing, neardup, neighbours, packing, quality, rules, tokenfiles, toxicity
 from eddy.llm.splits import id_remainder, with_label
 from eddy.llm.tokens import share_tokenizer
 from eddy.sources.tables import read_table
@@ -65,6 +65,12 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("held_out", id_remainder(F.col("doc_id"), 5) == 1)
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as packed token files and list what they hold, document by document."""
     tokenizer = share_tokenizer(spark, "byte_bpe_50k.json")
