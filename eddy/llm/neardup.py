@@ -299,3 +299,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return all_sketches.select("doc_id", "n_shingles").join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", found.alias("component_id"),
         F.coalesce(F.col("doc_id") == found, F.lit(True)).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, any columns, with one document of each near-duplicate group.
+
+    The one with the smallest doc_id stays, once if its row is repeated. Rows without an
+    id all stay.
+    """
+    found = stored(near_duplicates(docs), "near-duplicates")
+    dropped = stored(found.where("not kept").select("doc_id").distinct(), "dropped")
+    repeated = stored(found.where("kept and doc_id is not null").groupBy("doc_id").agg(
+        F.count("*").alias("rows")).where("rows > 1").select("doc_id"), "repeated")
+    rest = docs.join(dropped, "doc_id", "left_anti")
+    if repeated.isEmpty():
+        return rest
+    once = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return rest.join(repeated, "doc_id", "left_anti").unionByName(once)
