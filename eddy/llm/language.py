@@ -20,7 +20,7 @@ UNDETERMINED = "und"
 # Labelled texts that the model is fitted on, at most; which ones depends on a hash alone.
 TRAINING_ROWS = 20_000
 # Words of the model: the most frequent of each language in the training texts.
-WORDS_PER_LANGUAGE = 50_000
+WORDS_PER_LANGUAGE = 20_000
 LONGEST_GRAM = 4
 # Unseen words whose scores a task remembers.
 REMEMBERED_WORDS = 300_000
@@ -32,8 +32,9 @@ class LanguageModel(NamedTuple):
     """Log frequencies by language: of words, and of letter runs of each length."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: list[dict[str, np.ndarray]]  # of length 1, 2, ...
+    words: list[str]
+    scores: np.ndarray  # one row per word
+    grams: list[dict[str, tuple[float, ...]]]  # of length 1, 2, ...
 
 
 def letter_runs(word: str, length: int) -> list[str]:
@@ -68,16 +69,17 @@ def fit_language(texts: DataFrame, max_rows: int = TRAINING_ROWS,
                     seen[gram, i] += math.sqrt(count)
 
     sizes = np.array([float(totals[lang]) for lang in languages])
-    known = {w: np.log((c + 0.5) / (sizes + 0.5 * len(counts))) for w, c in counts.items()}
+    table = np.array(list(counts.values())).reshape(len(counts), len(languages))
+    known = np.log((table + 0.5) / (sizes + 0.5 * len(counts)))
     runs = []
     for seen in grams:
         table: dict[str, np.ndarray] = {}
         for (gram, i), count in seen.items():
             table.setdefault(gram, np.zeros(len(languages)))[i] = count
         total = sum(table.values(), np.zeros(len(languages)))
-        runs.append({g: np.log((c + 0.5) / (total + 0.5 * len(table))) for g, c in table.items()
+        runs.append({g: tuple(np.log((c + 0.5) / (total + 0.5 * len(table)))) for g, c in table.items()
                      if c.sum() >= 2})
-    return LanguageModel(languages, known, runs)
+    return LanguageModel(languages, list(counts), known, runs)
 
 
 class _WordRows(dict):
@@ -86,10 +88,9 @@ class _WordRows(dict):
 
     def __init__(self, model: LanguageModel):
         super().__init__((word, row) for row, word in enumerate(model.words))
-        self._model, self._first = model, len(self)
-        self.scores = np.zeros((len(self) + REMEMBERED_WORDS, len(model.languages)))
-        if self:
-            self.scores[:len(self)] = np.stack(list(model.words.values()))
+        self._model = model
+        unseen = np.zeros((REMEMBERED_WORDS, len(model.languages)))
+        self.scores = np.concatenate([model.scores, unseen])
 
     def __missing__(self, word: str) -> int:
         row = self[word] = len(self)
