@@ -144,10 +144,12 @@ def forest(nodes: int, a: np.ndarray, b: np.ndarray, weight: np.ndarray) -> tupl
 
 
 def _compare(groups: np.ndarray, nodes: np.ndarray, trees: np.ndarray, sides: np.ndarray,
-             signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+             signatures: np.ndarray, every: bool) -> tuple[np.ndarray, np.ndarray]:
     """Links worth confirming among the rows of each group (rows come group by group).
 
-    Sure pairs give only a spanning forest; likely pairs are added where they join trees.
+    Of all pairs that are not ruled out, only a spanning forest of the most similar ones
+    is returned; with ``every``, sure pairs alone form it, and all others that join trees
+    are added.
     """
     found_a, found_b, found_n = [], [], []
     for step in range(1, len(groups)):
@@ -167,7 +169,7 @@ def _compare(groups: np.ndarray, nodes: np.ndarray, trees: np.ndarray, sides: np
     if not found_a:
         return nodes[:0], nodes[:0]
     a, b, n = np.concatenate(found_a), np.concatenate(found_b), np.concatenate(found_n)
-    sure = np.flatnonzero(n >= _BOUNDS[HASHES][1])
+    sure = np.flatnonzero(n >= (_BOUNDS[HASHES][1] if every else 0))
     links, tree = forest(len(groups), a[sure], b[sure], n[sure])
     picked = np.concatenate([sure[links], np.flatnonzero(tree[a] != tree[b])])
     return nodes[a[picked]], nodes[b[picked]]
@@ -176,8 +178,9 @@ def _compare(groups: np.ndarray, nodes: np.ndarray, trees: np.ndarray, sides: np
 _BOUNDS = {n: match_bounds(n) for n in range(BATCH_HASHES, HASHES + 1, BATCH_HASHES)}
 
 
-def compare_groups(members: DataFrame) -> DataFrame:
-    """Compare the members of each group and return the links (a, b) worth confirming.
+def compare_groups(members: DataFrame, every: bool) -> DataFrame:
+    """Compare the members of each group and return the links (a, b) worth confirming:
+    a forest of the likeliest, or with ``every`` all that may join trees.
 
     ``members`` has bucket, block and other (together the group), node, tree (nodes of
     one tree are linked already), side (0 or 1 if only pairs across sides are wanted,
@@ -202,7 +205,7 @@ def compare_groups(members: DataFrame) -> DataFrame:
             done = table.slice(0, size)
             signatures = np.frombuffer(b"".join(done.column("signature").to_pylist()), np.uint8)
             a, b = _compare(groups[:size], *(done.column(c).to_numpy() for c in (
-                "node", "tree", "side")), signatures.reshape(size, HASHES))
+                "node", "tree", "side")), signatures.reshape(size, HASHES), every)
             links = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], ["a", "b"])
 
@@ -232,14 +235,14 @@ def confirm(links: DataFrame, docs: DataFrame) -> DataFrame:
     return both.where(100 * shared >= LEAST_PERCENT * union).select("a", "b").distinct()
 
 
-def _spread_large_buckets(large: DataFrame, trees: DataFrame) -> DataFrame:
-    """Groups that bring together every pair of a large bucket that is not linked yet.
+def _unlinked_pairs(shared: DataFrame, trees: DataFrame) -> DataFrame:
+    """Groups that bring together every pair of a bucket that is not linked yet.
 
     The members outside a bucket's largest tree meet all of its members, block by block,
     so a bucket whose members are nearly all linked costs little more than its size.
     """
-    members = large.join(trees, large["node"] == trees["doc_id"], "left").select(
-        large["*"], F.coalesce("component", "node").alias("tree"))
+    members = shared.join(trees, shared["node"] == trees["doc_id"], "left").select(
+        shared["*"], F.coalesce("component", "node").alias("tree"))
     sizes = members.groupBy("bucket", "tree").count().groupBy("bucket").agg(
         F.max_by("tree", F.struct("count", "tree")).alias("largest"),
         (F.sum("count") - F.max("count")).alias("outside")).where("outside > 0")
@@ -283,16 +286,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "bucket", "node", blocks.alias("blocks"),
         F.pmod(F.xxhash64("node", "bucket"), blocks).cast("int").alias("block")), "buckets")
     signatures = nodes.select("node", "signature")
+    # Most links are found by a forest within blocks; then what is still apart is compared.
     first = compare_groups(shared.join(signatures, "node").select(
         "bucket", "block", F.lit(0).alias("other"), "node", F.col("node").alias("tree"),
-        F.lit(2).alias("side"), "signature"))
+        F.lit(2).alias("side"), "signature"), every=False)
     links = stored(confirm(stored(first, "candidates"), docs), "confirmed")
-
-    large = shared.where("blocks > 1")
-    if not large.isEmpty():
-        trees = connected_components(links).withColumnRenamed("node", "doc_id")
-        more = compare_groups(_spread_large_buckets(large, trees).join(signatures, "node"))
-        links = links.union(stored(confirm(stored(more, "candidates"), docs), "confirmed"))
+    trees = connected_components(links).withColumnRenamed("node", "doc_id")
+    rest = compare_groups(_unlinked_pairs(shared, trees).join(signatures, "node"), every=True)
+    links = links.union(stored(confirm(stored(rest, "candidates"), docs), "confirmed"))
 
     components = connected_components(links.union(same)).withColumnRenamed("node", "doc_id")
     found = F.coalesce("component", "doc_id")
