@@ -27,7 +27,8 @@ SHINGLE_WORDS = 5
 LEAST_PERCENT = 75
 # 32 bands of 5 hashes: a pair at the threshold shares no band in 1 of 6,000 cases.
 BANDS, BAND_HASHES = 32, 5
-HASHES = BANDS * BAND_HASHES
+# More hashes than the bands need tell pairs just below the threshold from those above.
+HASHES = 480
 # Chance that a pair above the threshold is dropped, or wrongly taken as sure, at a look.
 MISS = 1e-4
 BATCH_HASHES = 32
@@ -87,7 +88,7 @@ def sketches(docs: DataFrame) -> DataFrame:
                 least = signature(shingles)
                 low.append(int(shingles.sum().view(np.int64)))
                 high.append(int(mix(shingles + _SHINGLE[0]).sum().view(np.int64)))
-                keys = least.reshape(BANDS, BAND_HASHES).astype(np.uint64) * _BAND
+                keys = least[:BANDS * BAND_HASHES].reshape(BANDS, BAND_HASHES).astype(np.uint64) * _BAND
                 bands.append(mix(keys.sum(axis=1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
                 signatures.append((least & np.uint32(255)).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
