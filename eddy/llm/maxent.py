@@ -23,13 +23,13 @@ from eddy.llm.splits import uniform
 from eddy.llm.words import mix, word_hashes
 from eddy.session import stored
 
-CLASSES = 64
+CLASSES = 48
 ENDINGS = 4096  # word endings are told apart by as many hash values
 ENDING_BYTES = 2
 ROWS = 1 << 14  # hashed features
 # Shares of the training texts that successive passes learn from; every text counts once.
 PASSES = (0.25, 0.75)
-STEP_TOKENS = 4096
+STEP_TOKENS = 2048
 LEARNING_RATE = 0.3
 # Words whose counts every task holds (16 bytes each); the counts of others are joined.
 COMMON_WORDS = 500_000
@@ -88,11 +88,12 @@ def features(group: TokenGroup) -> np.ndarray:
 
 def _log_classes(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Natural log probability of every class, for each row of features."""
-    scores = weights[-1] + weights[rows[:, 0]]
+    scores = weights[-1] + weights.take(rows[:, 0], axis=0)
     for column in range(1, rows.shape[1]):
-        scores += weights[rows[:, column]]
+        scores += weights.take(rows[:, column], axis=0)
     scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    return scores
 
 
 def learn(weights: np.ndarray, squares: np.ndarray, seen: np.ndarray, rows: np.ndarray,
@@ -100,17 +101,16 @@ def learn(weights: np.ndarray, squares: np.ndarray, seen: np.ndarray, rows: np.n
     """One gradient step on a run of tokens, with a step length for every feature row."""
     slope = np.exp(_log_classes(weights, rows))
     slope[np.arange(len(rows)), classes] -= 1
-    touched, sums, counts = [np.array([ROWS])], [slope.sum(axis=0)[None]], [[len(rows)]]
-    for column in rows.T:
-        order = np.argsort(column, kind="stable")
-        begins = np.flatnonzero(np.diff(column[order], prepend=-1))
-        touched.append(column[order][begins])
-        sums.append(np.add.reduceat(slope[order], begins, axis=0))
-        counts.append(np.diff(begins, append=len(column)))
-    for at, total, count in zip(touched, sums, counts, strict=True):
-        squares[at] += (total**2).mean(axis=1)
-        weights[at] -= LEARNING_RATE * total / np.sqrt(squares[at] + 1e-3)[:, None]
-        seen[at] += count
+    order = np.argsort(rows, axis=None, kind="stable")
+    sorted_rows = rows.ravel()[order]
+    begins = np.concatenate(([0], np.flatnonzero(sorted_rows[1:] != sorted_rows[:-1]) + 1))
+    sums = np.add.reduceat(slope.take(order // rows.shape[1], axis=0), begins, axis=0)
+    touched = np.append(sorted_rows[begins], ROWS)  # the last row is the bias
+    sums = np.vstack([sums, slope.sum(axis=0)])
+    squares[touched] += np.einsum("ij,ij->i", sums, sums) / CLASSES
+    sums *= (LEARNING_RATE / np.sqrt(squares[touched] + 1e-3))[:, None]
+    weights[touched] -= sums
+    seen[touched] += np.append(np.diff(begins, append=len(order)), len(rows))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
