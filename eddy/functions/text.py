@@ -22,7 +22,7 @@ def strip_punctuation(line: Column) -> Column:
 def split_each(line: Column, separator_class: str) -> Column:
     """Split at every single separator character, dropping trailing empty tokens:
     an empty string gives [''] and a string of separators only gives []."""
-    trimmed = F.regexp_replace(line, f"{separator_class}+$", "")
+    trimmed = F.regexp_replace(line, f"{separator_class}+\\z", "")
     return (F.when(line == F.lit(""), F.array(F.lit("")))
             .when(trimmed == F.lit(""), F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, separator_class, -1)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 PICKUP_TIME_FORMAT = "M/d/yyyy H:mm:ss"
 # A decimal floating-point number: optional sign, digits with an optional point
 # and exponent, optional blanks around it.
-DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def pickup_hour(dt: Column, fmt: str = PICKUP_TIME_FORMAT) -> Column:
@@ -35,7 +35,7 @@ def nearest_centre(lat: Column, lon: Column, centres: Sequence[tuple[float, floa
 
 def split_fields(line: Column) -> Column:
     """Comma-separated fields with trailing empty fields dropped (no quote handling)."""
-    trimmed = F.regexp_replace(line, ",+$", "")
+    trimmed = F.regexp_replace(line, ",+\\z", "")
     return F.when(trimmed == F.lit(""), F.array().cast("array<string>")).otherwise(
         F.split(trimmed, ",", -1))
 

@@ -1,52 +1,23 @@
-"""Join helpers that keep broadcasts behind a measured size bound."""
+"""Joins to small derived tables whose size Spark cannot know beforehand."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Largest lookup side (estimated bytes) that is copied to every task. Above this
-# the join falls back to a shuffle join, where adaptive execution still splits
-# skewed keys.
-DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
-# Width assumed for values whose size varies (text, bytes).
-VARIABLE_WIDTH = 32
-
-
-def estimated_row_bytes(schema: T.StructType) -> int:
-    """A row-width estimate from the schema, for sizing broadcasts."""
-    def width(dt: T.DataType) -> int:
-        if isinstance(dt, T.StructType):
-            return sum(width(f.dataType) for f in dt.fields)
-        if isinstance(dt, (T.StringType, T.BinaryType)):
-            return VARIABLE_WIDTH
-        if isinstance(dt, (T.BooleanType, T.ByteType)):
-            return 1
-        if isinstance(dt, (T.ShortType,)):
-            return 2
-        if isinstance(dt, (T.IntegerType, T.FloatType, T.DateType)):
-            return 4
-        if isinstance(dt, (T.LongType, T.DoubleType, T.TimestampType, T.TimestampNTZType)):
-            return 8
-        return 4 * VARIABLE_WIDTH
-    return 16 + width(schema)
+from eddy.session import stored
 
 
 def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
-                max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
                 null_safe: bool = False) -> DataFrame:
     """Join ``big`` to a derived lookup table ``small``.
 
-    The lookup side is materialised once (it is usually an aggregate), its size
-    measured (rows times the estimated row width) and only then broadcast; a
-    larger one is shuffle-joined. With ``null_safe`` the key columns (names in
-    ``on``) also match when both are null, so a null key is a key of its own.
+    The lookup side, usually an aggregate, is stored once in the shared folder. Spark
+    then plans the join on its real size: a small table is broadcast, a larger one
+    shuffled, with adaptive execution splitting skewed keys. With ``null_safe`` the key
+    columns (names in ``on``) also match when both are null, so a null key is a key of
+    its own.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if small.count() * estimated_row_bytes(small.schema) <= max_broadcast_bytes:
-        small = F.broadcast(small)
+    small = stored(small, "lookup")
     if not null_safe:
         return big.join(small, on, how)
     keys = [on] if isinstance(on, str) else list(on)

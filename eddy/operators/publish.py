@@ -19,6 +19,7 @@ from eddy.functions.routing import default_partition
 from eddy.operators.joins import lookup_join
 from eddy.operators.offsets import next_offsets
 from eddy.operators.scan import ordered_scan
+from eddy.session import stored
 
 # Largest serialized key plus value (bytes) a record may have to be sent.
 MAX_RECORD_BYTES = 1_048_576
@@ -69,7 +70,7 @@ def publish_or_reject(status: DataFrame, topic: str, partitions: int, topic_fold
                       errors_folder: str) -> DataFrame:
     """Write records whose status is not 'sent' to the errors table and publish the
     rest; returns the status rows (computed once, shared by both writes)."""
-    status = status.persist()
+    status = stored(status, "send-status")
     status.where(F.col("status") != F.lit("sent")).write.mode("append").parquet(errors_folder)
     sent = status.where(F.col("status") == F.lit("sent"))
     outgoing(sent, topic, F.col("name"), F.col("country"), partitions) \

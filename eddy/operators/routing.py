@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eddy.functions.records import utf8_text
 from eddy.functions.routing import default_partition, hot_key_partition
 from eddy.operators.joins import lookup_join
+from eddy.session import stored
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -27,9 +28,10 @@ def dense_index(df: DataFrame, name: str = "row_index") -> DataFrame:
     """Number rows 0..n-1 without a global sort or a single-task window.
 
     Rows keep their place in their Spark partition; each partition's start is a
-    prefix sum over per-partition counts (one row per partition).
+    prefix sum over per-partition counts (one row per partition). Both are read from
+    one stored copy, since a second evaluation may deal rows to other partitions.
     """
-    tagged = df.withColumn("_mid", F.monotonically_increasing_id())
+    tagged = stored(df.withColumn("_mid", F.monotonically_increasing_id()), "numbered-rows")
     part = F.shiftright(F.col("_mid"), _ROW_BITS)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     starts = counts.select(

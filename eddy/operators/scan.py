@@ -9,9 +9,9 @@ distributed prefix scan. Chunks are bounded by the range partition size and
 the chunk-summary table has about (#groups + #partitions) rows.
 
 Plan: the full input is shuffled by range, then by (chunk, group) for the
-local window; the windowed rows are persisted once and feed both the chunk
-totals (already clustered, so only a partial aggregate moves) and the final
-join with the chunk prefixes, which are small and broadcast when they fit.
+local window; the windowed rows are stored once in the shared folder and feed
+both the chunk totals (partly aggregated before they move) and the final join
+with the chunk prefixes, which are small and broadcast when they fit.
 
 Supported kinds (inclusive of the current row, in order):
     "count"   -- number of rows so far
@@ -25,10 +25,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eddy.session import stored
+
 _LOCAL_AGG = {
     "count": lambda c: F.count(F.lit(1)),
     "sum": lambda c: F.sum(c),
@@ -64,11 +65,11 @@ def ordered_scan(df: DataFrame, group: Sequence[str], order: Sequence[Column | s
         else:
             value_col = F.col(value) if isinstance(value, str) else value
         local_cols[f"_l_{name}"] = _LOCAL_AGG[kind](value_col).over(w_local)
-    # The window output is clustered by (chunk, group), so the chunk totals below
-    # need no new exchange; rows are numbered in window order to find each
-    # chunk's last row exactly, even among rows that tie on every order column.
-    local = (ranged.withColumns(local_cols).withColumn("_pos", F.monotonically_increasing_id())
-             .persist(StorageLevel.MEMORY_AND_DISK))
+    # Rows are numbered in window order to find each chunk's last row exactly, even
+    # among rows that tie on every order column. Chunks and numbers depend on how the
+    # rows were dealt out, so both uses must read the same copy.
+    local = stored(ranged.withColumns(local_cols)
+                   .withColumn("_pos", F.monotonically_increasing_id()), "ordered-scan")
     chunk_aggs = [F.max_by(F.col(f"_l_{name}"), F.col("_pos")).alias(f"_c_{name}")
                   for name in aggs]
 

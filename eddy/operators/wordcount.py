@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eddy.functions.text import split_whitespace, strip_punctuation, word_tokens
 from eddy.operators.scan import ordered_scan
+from eddy.session import stored
 
 
 def count_words(words: DataFrame) -> DataFrame:
@@ -61,8 +62,8 @@ def word_count_line(word: Column, count: Column) -> Column:
 def deliver(counts: DataFrame, sink: Callable[[DataFrame], None]) -> DataFrame:
     """Hand the computed counts to a user sink once, then return them as written.
 
-    The counts are persisted so the sink and the caller share one computation.
+    The counts are stored so the sink and the caller share one computation.
     """
-    counts = counts.persist()
+    counts = stored(counts, "word-counts")
     sink(counts)
     return counts

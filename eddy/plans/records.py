@@ -14,7 +14,7 @@ from eddy.functions.routing import (default_partition_of_hash, hot_key_partition
                                     murmur2)
 from eddy.operators import compaction, offsets, publish, routing
 from eddy.operators.sinks import write_version
-from eddy.session import new_run_dir
+from eddy.session import new_run_dir, stored
 from eddy.sources import records as rec
 from eddy.sources.tables import read_table
 
@@ -155,8 +155,8 @@ def hot_key_partition_load(spark: SparkSession, folder: str, hot_key: str = HOT_
         default_partition_of_hash(F.col("_hash"), n).alias("default"),
         hot_key_partition_of_hash(utf8_text(F.col("key")), F.col("_hash"), hot_key, n)
         .alias("hot_key"))
-    load = routed.groupBy("default", "hot_key").agg(F.count(F.lit(1)).alias("records"))
-    load = load.persist()
+    load = stored(routed.groupBy("default", "hot_key").agg(F.count(F.lit(1)).alias("records")),
+                  "partition-load")
     default = routing.partition_load(load.select(F.col("default").alias("new_partition"),
                                                  "records"), "default", n, weight="records")
     hot = routing.partition_load(load.select(F.col("hot_key").alias("new_partition"),

@@ -43,14 +43,17 @@ def topics_filter(topics: Iterable[str]) -> Column:
 
 def pattern_filter(pattern: str) -> Column:
     """Whole-name, case-sensitive regular-expression match on the topic."""
-    return F.col("topic").rlike(f"^(?:{pattern})$")
+    return F.col("topic").rlike(f"^(?:{pattern})\\z")
 
 
 def partitions_filter(pairs: Iterable[tuple[str, int]]) -> Column:
-    """Exactly the listed (topic, partition) pairs."""
-    cond = F.lit(False)
+    """Exactly the listed (topic, partition) pairs, as one list of partitions per topic."""
+    partitions: dict[str, list[int]] = {}
     for topic, partition in pairs:
-        cond = cond | ((F.col("topic") == F.lit(topic)) & (F.col("partition") == F.lit(partition)))
+        partitions.setdefault(topic, []).append(partition)
+    cond = F.lit(False)
+    for topic, numbers in partitions.items():
+        cond = cond | ((F.col("topic") == F.lit(topic)) & F.col("partition").isin(numbers))
     return cond
 
 
@@ -63,21 +66,10 @@ def subscribe_pattern(records: DataFrame, pattern: str) -> DataFrame:
     return distinct_records(records.where(pattern_filter(pattern)))
 
 
-# Longest assignment list applied as a filter (pushed to the scan); longer lists
-# are applied as a semi-join against the broadcast list of pairs.
-MAX_FILTER_PAIRS = 64
-
-
 def assign(records: DataFrame, pairs: Iterable[tuple[str, int]]) -> DataFrame:
     """Explicitly assigned partitions, without any group bookkeeping."""
-    pairs = [(str(t), int(p)) for t, p in pairs]
-    if len(pairs) <= MAX_FILTER_PAIRS:
-        return distinct_records(records.where(partitions_filter(pairs)))
-    wanted = records.sparkSession.createDataFrame(pairs, "topic string, partition int")
-    topics = sorted({t for t, _ in pairs})
-    picked = records.where(topics_filter(topics)).join(F.broadcast(wanted),
-                                                       ["topic", "partition"], "left_semi")
-    return distinct_records(picked)
+    return distinct_records(records.where(partitions_filter(
+        [(str(topic), int(partition)) for topic, partition in pairs])))
 
 
 def kafka_options(bootstrap: str, *, topics: Iterable[str] | None = None,
