@@ -30,7 +30,7 @@ ROWS = 1 << 14  # hashed features
 # Shares of the training texts that successive passes learn from; every text counts once.
 PASSES = (0.25, 0.75)
 STEP_TOKENS = 2048
-LEARNING_RATE = 0.3
+LEARNING_RATE = 1.0
 # Words whose counts every task holds (16 bytes each); the counts of others are joined.
 COMMON_WORDS = 500_000
 # Tokens counted together before they are sent on.
@@ -107,8 +107,8 @@ def learn(weights: np.ndarray, squares: np.ndarray, seen: np.ndarray, rows: np.n
     sums = np.add.reduceat(slope.take(order // rows.shape[1], axis=0), begins, axis=0)
     touched = np.append(sorted_rows[begins], ROWS)  # the last row is the bias
     sums = np.vstack([sums, slope.sum(axis=0)])
-    squares[touched] += np.einsum("ij,ij->i", sums, sums) / CLASSES
-    sums *= (LEARNING_RATE / np.sqrt(squares[touched] + 1e-3))[:, None]
+    squares[touched] += np.einsum("ij,ij->i", sums, sums)
+    sums *= (LEARNING_RATE / np.sqrt(squares[touched] + 10.0))[:, None]
     weights[touched] -= sums
     seen[touched] += np.append(np.diff(begins, append=len(order)), len(rows))
 
@@ -135,15 +135,18 @@ def count_words(texts: DataFrame) -> DataFrame:
         .groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
 
 
-def train(texts: DataFrame, classes: np.ndarray) -> np.ndarray:
+def train(texts: DataFrame, classes: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
     """Learn the class weights from all ``texts``, pass by pass.
 
+    The bias starts at the classes' logarithmic ``frequencies``, the other weights at 0.
+
     In a pass every task starts from the shared weights and takes gradient steps over its
     share; rows are then averaged by how often each task saw them. There are no more
     tasks than processors, so what is sent does not grow with the corpus.
     """
     spark = texts.sparkSession
     weights = np.zeros((ROWS + 1, CLASSES), np.float32)
+    weights[-1] = np.log(frequencies)
     begin = 0.0
     for share in PASSES:
         shared = spark.sparkContext.broadcast((weights, classes))
@@ -201,6 +204,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     own = CLASSES - CLASSES // 8 - 1
     classes[np.argsort(-tokens[:-1], kind="stable")[:own]] = np.arange(own) + CLASSES // 8
     classes[-1] = CLASSES - 1
+    frequencies = np.bincount(classes, tokens, CLASSES) + 0.5
     totals = np.log10(np.bincount(classes, tokens, CLASSES)
                       + 0.5 * (np.bincount(classes, distinct, CLASSES) + 1))
 
@@ -212,7 +216,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     words = common.column("word").to_numpy().view(np.uint64)
     order = np.argsort(words)
     model = docs.sparkSession.sparkContext.broadcast(LanguageModel(
-        classes, train(training, classes), totals, words[order],
+        classes, train(training, classes, frequencies / frequencies.sum()), totals, words[order],
         np.log10(common.column("n").to_numpy()[order] + 0.5)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
