@@ -40,13 +40,14 @@ def text_counts(docs: DataFrame) -> DataFrame:
         F.length(F.regexp_replace(text, WORD_BREAKS, "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"))
 
-    def window(i: Column) -> Column:
-        parts = [F.get("words", i + k) for k in range(3)]
-        return F.struct(F.xxhash64(*parts).alias("hash"), i.alias("at"))
-
     starts = F.when(F.size("words") >= 3, F.sequence(F.lit(0), F.size("words") - 3)) \
         .otherwise(F.array().cast("array<int>"))
-    ordered = hashed.withColumn("windows", F.sort_array(F.transform(starts, window)))
+    plain = hashed.withColumn("plain", F.transform(starts, lambda i: F.xxhash64(
+        *[F.get("words", i + k) for k in range(3)])))
+    # Only texts with a repeated window need to know where their windows are.
+    ordered = plain.withColumn("windows", F.when(
+        F.size(F.array_distinct("plain")) < F.size("plain"), F.sort_array(F.transform(
+            "plain", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))))
 
     def repeated(item: Column, i: Column) -> Column:
         same = [F.get("windows", i + step)["hash"].eqNullSafe(item["hash"]) for step in (-1, 1)]
@@ -58,7 +59,8 @@ def text_counts(docs: DataFrame) -> DataFrame:
         "doc_id", "source", F.size("words").cast("long").alias("n_words"), "word_chars",
         "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.array_distinct(covered)).cast("long").alias("n_repeat_words"))
+        F.greatest(F.size(F.array_distinct(covered)), F.lit(0)).cast("long")
+        .alias("n_repeat_words"))
 
 
 def host_rates(judged: DataFrame) -> DataFrame:
