@@ -75,7 +75,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 def sketches(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, digest (two numbers that stand for the set), bands and signature.
 
-    The signature keeps one byte of each hash. Sets without shingles have no digest.
+    The signature keeps one byte of each hash, then four of each band's key. Sets without shingles have no digest.
     """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,7 +90,8 @@ def sketches(docs: DataFrame) -> DataFrame:
                 high.append(int(mix(shingles + _SHINGLE[0]).sum().view(np.int64)))
                 keys = least[:BANDS * BAND_HASHES].reshape(BANDS, BAND_HASHES).astype(np.uint64) * _BAND
                 bands.append(mix(keys.sum(axis=1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
-                signatures.append((least & np.uint32(255)).astype(np.uint8).tobytes())
+                signatures.append((least & np.uint32(255)).astype(np.uint8).tobytes()
+                                  + np.array(bands[-1]).astype(np.uint32).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(low, pa.int64()),
                  pa.array(high, pa.int64()), pa.array(bands, pa.list_(pa.int64())),
@@ -145,13 +146,14 @@ def forest(nodes: int, a: np.ndarray, b: np.ndarray, weight: np.ndarray) -> tupl
 
 
 def _compare(groups: np.ndarray, nodes: np.ndarray, trees: np.ndarray, sides: np.ndarray,
-             signatures: np.ndarray, every: bool) -> tuple[np.ndarray, np.ndarray]:
+             bands: np.ndarray, signatures: np.ndarray, every: bool) -> tuple[np.ndarray, np.ndarray]:
     """Links worth confirming among the rows of each group (rows come group by group).
 
     Of all pairs that are not ruled out, only a spanning forest of the most similar ones
     is returned; with ``every``, sure pairs alone form it, and all others that join trees
-    are added.
+    are added, each only in the first band that its two documents share.
     """
+    keys = signatures[:, HASHES:].copy().view(np.uint32)
     found_a, found_b, found_n = [], [], []
     for step in range(1, len(groups)):
         a = np.flatnonzero(groups[:-step] == groups[step:])
@@ -166,6 +168,9 @@ def _compare(groups: np.ndarray, nodes: np.ndarray, trees: np.ndarray, sides: np
             matches = matches + (signatures[a, part] == signatures[b, part]).sum(axis=1)
             keep = matches >= _BOUNDS[at + BATCH_HASHES][0]
             a, b, matches = a[keep], b[keep], matches[keep]
+        if every:
+            keep = (keys[a] == keys[b]).argmax(axis=1) == bands[a]
+            a, b, matches = a[keep], b[keep], matches[keep]
         found_a.append(a), found_b.append(b), found_n.append(matches)
     if not found_a:
         return nodes[:0], nodes[:0]
@@ -183,7 +188,7 @@ def compare_groups(members: DataFrame, every: bool) -> DataFrame:
     """Compare the members of each group and return the links (a, b) worth confirming:
     a forest of the likeliest, or with ``every`` all that may join trees.
 
-    ``members`` has bucket, block and other (together the group), node, tree (nodes of
+    ``members`` has bucket, block and other (together the group), band, node, tree (nodes of
     one tree are linked already), side (0 or 1 if only pairs across sides are wanted,
     else 2) and signature. Groups are of bounded size.
     """
@@ -206,12 +211,12 @@ def compare_groups(members: DataFrame, every: bool) -> DataFrame:
             done = table.slice(0, size)
             signatures = np.frombuffer(b"".join(done.column("signature").to_pylist()), np.uint8)
             a, b = _compare(groups[:size], *(done.column(c).to_numpy() for c in (
-                "node", "tree", "side")), signatures.reshape(size, HASHES), every)
+                "node", "tree", "side", "band")), signatures.reshape(size, -1), every)
             links = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], ["a", "b"])
 
     group = ["bucket", "block", "other"]
-    return members.select(*group, "node", "tree", "side", "signature").repartition(*group) \
+    return members.select(*group, "band", "node", "tree", "side", "signature").repartition(*group) \
         .sortWithinPartitions(*group).mapInArrow(compare, "a long, b long").distinct()
 
 
@@ -251,12 +256,12 @@ def _unlinked_pairs(shared: DataFrame, trees: DataFrame) -> DataFrame:
         "outer_blocks", F.ceil(F.col("outside") / BLOCK_ROWS).cast("int"))
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     outer = F.sequence(F.lit(0), F.col("outer_blocks") - 1)
-    resident = members.select("bucket", "block", F.explode(outer).alias("other"), "node", "tree",
-                              F.lit(0).alias("side"))
+    resident = members.select("bucket", "block", F.explode(outer).alias("other"), "band", "node",
+                              "tree", F.lit(0).alias("side"))
     visiting = members.where("tree != largest").select(
         "bucket", F.explode(every).alias("block"),
-        F.pmod(F.xxhash64("node"), "outer_blocks").cast("int").alias("other"), "node", "tree",
-        F.lit(1).alias("side"))
+        F.pmod(F.xxhash64("node"), "outer_blocks").cast("int").alias("other"), "band",
+        "node", "tree", F.lit(1).alias("side"))
     return resident.unionByName(visiting)
 
 
@@ -280,16 +285,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     kept = filled.join(classes, ["low", "high"]).where("doc_id = node")
     nodes = stored(kept.dropDuplicates(["low", "high", "node"]).select(
         "node", "bands", "signature"), "class-signatures")
-    in_bands = nodes.select("node", F.explode("bands").alias("bucket"))
+    in_bands = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     buckets = in_bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
     shared = stored(in_bands.join(buckets, "bucket").select(
-        "bucket", "node", blocks.alias("blocks"),
+        "bucket", "band", "node", blocks.alias("blocks"),
         F.pmod(F.xxhash64("node", "bucket"), blocks).cast("int").alias("block")), "buckets")
     signatures = nodes.select("node", "signature")
     # Most links are found by a forest within blocks; then what is still apart is compared.
     first = compare_groups(shared.join(signatures, "node").select(
-        "bucket", "block", F.lit(0).alias("other"), "node", F.col("node").alias("tree"),
+        "bucket", "block", F.lit(0).alias("other"), "band", "node", F.col("node").alias("tree"),
         F.lit(2).alias("side"), "signature"), every=False)
     links = stored(confirm(stored(first, "candidates"), docs), "confirmed")
     trees = connected_components(links).withColumnRenamed("node", "doc_id")
