@@ -69,13 +69,22 @@ def read_trip_csv(spark: SparkSession, folder: str,
     """Pickups from CSV files with a header line, typed by the declared schema
     (persisted when ``cache``).
 
-    Quoted fields are unquoted, missing fields are null and extra fields ignored;
-    lat and lon are null unless the field, trimmed, is a plain decimal number.
-    dt and base stay text as written.
+    The first line of each file is its header. Empty lines are skipped; a line of blanks
+    is a row with that text as dt (Spark's own CSV reader would skip it too). Quoted
+    fields are unquoted, missing fields are null and extra fields ignored; lat and lon
+    are null unless the field, trimmed, is a plain decimal number. dt and base stay text
+    as written.
     """
-    raw = (spark.read.schema(TRIP_CSV_TEXT_SCHEMA + _folder_columns(folder_columns))
-           .option("header", True).option("mode", "PERMISSIVE").option("inferSchema", False)
-           .csv(folder))
+    lines = number_lines(spark.read.schema("value string" + _folder_columns(folder_columns))
+                         .text(folder).select(*folder_columns, "value",
+                                              F.col("_metadata.file_path").alias("_file"),
+                                              F.col("_metadata.file_block_start").alias("_block")))
+    blank = F.struct(F.col("value").alias("dt"), *[
+        F.lit(None).cast("string").alias(name) for name in ("lat", "lon", "base")])
+    fields = F.when(F.col("value").rlike(r"\A[\x00-\x20]*\z"), blank).otherwise(
+        F.from_csv("value", TRIP_CSV_TEXT_SCHEMA, {"mode": "PERMISSIVE"}))
+    raw = lines.where("line_no > 1 and value != ''").select(*folder_columns, fields.alias("f")) \
+        .select(*folder_columns, "f.*")
     typed = raw.select(*folder_columns, "dt",
                        decimal_or_null(F.col("lat")).alias("lat"),
                        decimal_or_null(F.col("lon")).alias("lon"), "base")

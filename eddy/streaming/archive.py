@@ -4,12 +4,10 @@ delivery, and consumption in bounded batches.
 * At least once: each micro-batch is appended to the archive, and only then is
   the batch committed in the checkpoint. A failure between the two repeats the
   batch on restart, so records may appear twice but are never lost.
-* Exactly once: the file sink writes each batch's files and records them in its
-  own log in one step; readers of the archive see only logged files, so a batch
-  is visible whole or not at all, and a repeated batch is recognised and not
-  written again. Copies of one record (same topic, partition, offset) are
-  removed in the stream, and the positions travel with the rows, so the stored
-  progress is the next offset per partition of the archive itself.
+* Exactly once: each batch writes the records that no earlier batch delivered
+  under its batch id, then one small file with its positions. Readers see only
+  batches whose positions are stored, so a batch is visible whole or not at all.
+  After a failure, a batch with stored positions is not written again.
 * Bounded batches: the source is limited per trigger (``maxOffsetsPerTrigger``
   on a live log, ``maxFilesPerTrigger`` on archived files), so progress is
   saved at least every that many records.
@@ -24,9 +22,11 @@ from pyspark.sql.streaming import StreamingQuery
 from eddy.functions.records import audit_line, utf8_text
 from eddy.operators.offsets import next_offsets
 from eddy.sources.records import RECORD_ID, RECORD_SCHEMA, distinct_records, topics_filter
-from eddy.streaming.batches import read_batches, write_batch
+from eddy.streaming.batches import batch_path, last_batch_id, read_batches, write_batch
+from eddy.streaming.delivered import first_deliveries
 
 RECORD_COLUMNS = [f.name for f in RECORD_SCHEMA.fields]
+POSITION_SCHEMA = "topic string, partition int, next_offset bigint, metadata string"
 
 
 def _trigger(writer, available_now: bool):
@@ -45,20 +45,42 @@ def start_archive_at_least_once(records: DataFrame, archive: str, checkpoint: st
 
 def start_archive_exactly_once(records: DataFrame, archive: str, checkpoint: str,
                                available_now: bool = True) -> StreamingQuery:
-    """Write each distinct record once to ``archive`` (a file sink with its own log)."""
-    deduped = records.select(*RECORD_COLUMNS).dropDuplicates(RECORD_ID)
-    writer = (deduped.writeStream.format("parquet").outputMode("append")
-              .option("path", archive).option("checkpointLocation", checkpoint))
+    """Write each distinct record once below ``archive``, together with the positions.
+
+    ``archive`` and ``checkpoint`` belong together: a new checkpoint needs a new archive.
+    """
+    def store(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        last = last_batch_id(spark, f"{archive}/positions")
+        if last is not None and last >= batch_id:
+            return
+        fresh = first_deliveries(batch.select(*RECORD_COLUMNS), f"{archive}/delivered", batch_id)
+        write_batch(distinct_records(fresh), f"{archive}/records", batch_id)
+        written = spark.read.schema(RECORD_SCHEMA).parquet(
+            batch_path(f"{archive}/records", batch_id))
+        # One row per log partition; as a single file they appear all at once.
+        write_batch(next_offsets(written).coalesce(1), f"{archive}/positions", batch_id)
+
+    writer = records.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """The records of an archive with at-least-once delivery."""
     return spark.read.schema(RECORD_SCHEMA).parquet(archive)
 
 
+def read_exactly_once_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """The records of every batch whose positions are stored."""
+    complete = read_batches(spark, f"{archive}/positions", POSITION_SCHEMA).select("batch_id")
+    return read_batches(spark, f"{archive}/records", RECORD_SCHEMA).join(
+        complete.distinct(), "batch_id", "left_semi").select(*RECORD_COLUMNS)
+
+
 def stored_positions(spark: SparkSession, archive: str) -> DataFrame:
-    """Progress kept with the data: next offset to read per partition of the archive."""
-    return next_offsets(read_archive(spark, archive))
+    """Progress kept with an exactly-once archive: next offset to read per partition."""
+    return read_batches(spark, f"{archive}/positions", POSITION_SCHEMA).groupBy(
+        "topic", "partition").agg(F.max("next_offset").alias("next_offset"))
 
 
 def start_bounded_consumer(records: DataFrame, folder: str,
@@ -97,19 +119,21 @@ AUDIT_SCHEMA = ("topic string, partition int, offset bigint, key string, value s
 def start_audit(records: DataFrame, topics: list[str], output: str, checkpoint: str,
                 available_now: bool = True) -> StreamingQuery:
     """Consume the named topics as a record stream and write one audit line per
-    record (keys and values decoded as UTF-8, null printed as ``null``)."""
+    record (keys and values decoded as UTF-8, null printed as ``null``), also if the
+    record is delivered again in a later batch."""
     def audit(batch: DataFrame, batch_id: int) -> None:
-        picked = distinct_records(batch.where(topics_filter(topics)))
+        picked = distinct_records(first_deliveries(
+            batch.where(topics_filter(topics)), f"{output}/delivered", batch_id))
         key, value = utf8_text(F.col("key")), utf8_text(F.col("value"))
         lines = picked.select("topic", "partition", "offset", key.alias("key"),
                               value.alias("value"),
                               audit_line(F.col("topic"), F.col("partition"), F.col("offset"),
                                          key, value).alias("audit"))
-        write_batch(lines, output, batch_id)
+        write_batch(lines, f"{output}/lines", batch_id)
 
     writer = records.writeStream.foreachBatch(audit).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
 def read_audit(spark: SparkSession, output: str) -> DataFrame:
-    return read_batches(spark, output, AUDIT_SCHEMA).drop("batch_id")
+    return read_batches(spark, f"{output}/lines", AUDIT_SCHEMA).drop("batch_id")

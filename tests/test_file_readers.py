@@ -43,6 +43,7 @@ CSV_LINES = [
     '"Date/Time","Lat","Lon","Base"',
     "9/1/2014 0:11:00,40.7,-74.0,B02512",
     "",
+    "  \t ",
     '"9/1/2014 0:12:00",40.71,-73.99,"B02512"',
     "9/1/2014 0:13:00, 40.72 ,-73.98,B1,extra,fields",
     "9/1/2014 0:14:00,4O.123,-73.97,B2",
