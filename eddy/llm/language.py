@@ -98,8 +98,8 @@ class _WordRows(dict):
         for length in range(LONGEST_GRAM, 0, -1):
             table = self._model.grams[length - 1]
             found = [table[g] for g in letter_runs(word, length) if g in table]
-            if found:
-                self.scores[row] = np.mean(found, axis=0)
+            if found:  # plain sums, since numpy is slow on so few numbers
+                self.scores[row] = [sum(scores) / len(found) for scores in zip(*found, strict=True)]
                 break
         return row
 
