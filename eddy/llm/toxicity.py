@@ -8,6 +8,7 @@ calibrated on labelled texts.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -33,6 +34,8 @@ REMEMBERED_WINDOWS = 1_000_000
 # short window is stored compressed and a difference of one byte shows.
 _LEAD = bytes(range(1, 32))
 _LOWEST, _HIGHEST = -8, 20
+# A word's opening with the space before it, or a further piece of a long word.
+_PIECES = re.compile(f" [^ ]{{1,{WINDOW - 1}}}|[^ ]{{1,{WINDOW}}}")
 
 
 class ToxicityModel(NamedTuple):
@@ -45,11 +48,7 @@ class ToxicityModel(NamedTuple):
 
 def windows(text: str) -> list[str]:
     """The lower-cased words of a text, each cut into pieces of a window's length."""
-    found = []
-    for word in text.lower().split():
-        found.append(f" {word[:WINDOW - 1]}")
-        found.extend(word[i:i + WINDOW] for i in range(WINDOW - 1, len(word), WINDOW))
-    return found
+    return _PIECES.findall(" ".join(["", *text.lower().split()]))
 
 
 def spread(window: str) -> bytes:
