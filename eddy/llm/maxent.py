@@ -3,8 +3,9 @@
 The chance of a word is that of its class given the words before, times that of the word
 within its class. Classes are word endings. A softmax over them has hashed features: the
 word before, the word two before, the last two endings, and the endings one and three
-before. It is trained by gradient steps on all training texts, each task on its share,
-and the tasks' weights are averaged between passes. Within a class, words have their
+before. Their table has a row for every word seen often enough to learn from, so it grows
+with the corpus. It is trained by gradient steps on all training texts, each task on its
+share, and the tasks' weights are averaged between passes. Within a class, words have their
 smoothed corpus frequency, so the counts cover every word of every training text.
 """
 
@@ -26,7 +27,10 @@ from eddy.session import stored
 CLASSES = 48
 ENDINGS = 4096  # word endings are told apart by as many hash values
 ENDING_BYTES = 2
-ROWS = 1 << 14  # hashed features
+# Hashed features have a row for each word with so many occurrences, and never fewer than this.
+LEARNABLE_COUNT = 10
+LEAST_ROWS = 1 << 14
+RANGE_ROWS = 1024  # rows whose weights are averaged together
 # Shares of the training texts that successive passes learn from; every text counts once.
 PASSES = (0.25, 0.75)
 STEP_TOKENS = 2048
@@ -69,8 +73,8 @@ def token_groups(texts: pa.Array) -> Iterator[TokenGroup]:
                          offsets + np.arange(len(offsets)))
 
 
-def features(group: TokenGroup) -> np.ndarray:
-    """The feature rows of each token, from the tokens before it in its text."""
+def features(group: TokenGroup, rows: int) -> np.ndarray:
+    """Which of ``rows`` feature rows each token has, from the tokens before it in its text."""
     place = np.arange(len(group.words)) - np.repeat(group.offsets[:-1], np.diff(group.offsets))
 
     def before(values: np.ndarray, steps: int) -> np.ndarray:
@@ -83,7 +87,7 @@ def features(group: TokenGroup) -> np.ndarray:
     one, two, three = (before(endings, k) for k in (1, 2, 3))
     found = np.stack([before(group.words, 1), before(group.words, 2),
                       one * np.uint64(8192) + two, one * np.uint64(8192) + three], axis=1)
-    return (mix(found + _SEEDS) % np.uint64(ROWS)).astype(np.uint16)
+    return (mix(found + _SEEDS) % np.uint64(rows)).astype(np.int64)
 
 
 def _log_classes(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -101,11 +105,11 @@ def learn(weights: np.ndarray, squares: np.ndarray, seen: np.ndarray, rows: np.n
     """One gradient step on a run of tokens, with a step length for every feature row."""
     slope = np.exp(_log_classes(weights, rows))
     slope[np.arange(len(rows)), classes] -= 1
-    order = np.argsort(rows, axis=None, kind="stable")
-    sorted_rows = rows.ravel()[order]
+    # Sorting row and place as one number is faster than a stable argsort.
+    sorted_rows, order = np.divmod(np.sort(rows.ravel() * rows.size + np.arange(rows.size)), rows.size)
     begins = np.concatenate(([0], np.flatnonzero(sorted_rows[1:] != sorted_rows[:-1]) + 1))
     sums = np.add.reduceat(slope.take(order // rows.shape[1], axis=0), begins, axis=0)
-    touched = np.append(sorted_rows[begins], ROWS)  # the last row is the bias
+    touched = np.append(sorted_rows[begins], len(weights) - 1)  # the last row is the bias
     sums = np.vstack([sums, slope.sum(axis=0)])
     squares[touched] += np.einsum("ij,ij->i", sums, sums)
     sums *= (LEARNING_RATE / np.sqrt(squares[touched] + 10.0))[:, None]
@@ -135,52 +139,65 @@ def count_words(texts: DataFrame) -> DataFrame:
         .groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
 
 
-def train(texts: DataFrame, classes: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
-    """Learn the class weights from all ``texts``, pass by pass.
+def train(texts: DataFrame, classes: np.ndarray, frequencies: np.ndarray, rows: int) -> np.ndarray:
+    """Learn the class weights of ``rows`` features from all ``texts``, pass by pass.
 
     The bias starts at the classes' logarithmic ``frequencies``, the other weights at 0.
 
     In a pass every task starts from the shared weights and takes gradient steps over its
-    share; rows are then averaged by how often each task saw them. There are no more
-    tasks than processors, so what is sent does not grow with the corpus.
+    share; rows are then averaged by how often each task saw them, range by range in
+    several tasks. There are no more training tasks than processors, so what is sent
+    grows with the rows alone.
     """
     spark = texts.sparkSession
-    weights = np.zeros((ROWS + 1, CLASSES), np.float32)
+    weights = np.zeros((rows + 1, len(frequencies)), np.float32)
     weights[-1] = np.log(frequencies)
+    schema = "first long, places binary, seen binary, weights binary"
+    names = ["first", "places", "seen", "weights"]
     begin = 0.0
     for share in PASSES:
         shared = spark.sparkContext.broadcast((weights, classes))
 
         def descend(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             own, by_ending = shared.value[0].copy(), shared.value[1]
-            squares, seen = np.zeros(ROWS + 1, np.float32), np.zeros(ROWS + 1)
+            squares, seen = np.zeros(len(own), np.float32), np.zeros(len(own))
             for batch in batches:
                 for group in token_groups(batch.column(0)):
-                    rows, targets = features(group), by_ending[group.endings]
-                    for at in range(0, len(rows), STEP_TOKENS):
-                        learn(own, squares, seen, rows[at:at + STEP_TOKENS],
+                    found, targets = features(group, len(own) - 1), by_ending[group.endings]
+                    for at in range(0, len(found), STEP_TOKENS):
+                        learn(own, squares, seen, found[at:at + STEP_TOKENS],
                               targets[at:at + STEP_TOKENS])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([(own * seen[:, None]).astype(np.float32).tobytes()]),
-                 pa.array([seen.tobytes()])], ["weights", "seen"])
-
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total, seen = np.zeros((ROWS + 1, CLASSES), np.float32), np.zeros(ROWS + 1)
-            for batch in batches:
-                for own, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                    total += np.frombuffer(own, np.float32).reshape(total.shape)
-                    seen += np.frombuffer(n, float)
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()]), pa.array([seen.tobytes()])],
-                                             ["weights", "seen"])
+            for first in range(0, len(own), RANGE_ROWS):
+                places = np.flatnonzero(seen[first:first + RANGE_ROWS])
+                if len(places):
+                    yield pa.RecordBatch.from_pylist([{
+                        "first": first, "places": places.tobytes(),
+                        "seen": seen[first + places].tobytes(),
+                        "weights": own[first + places].tobytes()}], pa.schema(
+                        [("first", pa.int64()), *((name, pa.binary()) for name in names[1:])]))
+
+        def average(parts: pa.Table) -> pa.Table:
+            total, seen = np.zeros((RANGE_ROWS, len(frequencies))), np.zeros(RANGE_ROWS)
+            for part in parts.to_pylist():
+                places, n = np.frombuffer(part["places"], np.int64), np.frombuffer(part["seen"])
+                own = np.frombuffer(part["weights"], np.float32).reshape(len(places), -1)
+                total[places] += own * n[:, None]
+                seen[places] += n
+            places = np.flatnonzero(seen)
+            means = (total[places] / seen[places, None]).astype(np.float32)
+            return pa.table([parts.column("first")[:1], pa.array([places.tobytes()]),
+                             pa.array([seen[places].tobytes()]), pa.array([means.tobytes()])], names)
 
         place = uniform(23, "text")
         part = texts.where((place >= begin) & (place < begin + share)).select("text")
-        schema = "weights binary, seen binary"
-        sums = part.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(descend, schema)
-        total, seen = sums.repartition(1).mapInArrow(add, schema).collect()[0]
-        seen = np.frombuffer(seen, float)[:, None]
-        total = np.frombuffer(total, np.float32).reshape(weights.shape)
-        weights = np.where(seen > 0, total / np.maximum(seen, 1), weights).astype(np.float32)
+        learnt = part.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(descend, schema)
+        means = stored(learnt.groupBy("first").applyInArrow(average, schema), "class-weights")
+        weights = weights.copy()
+        for row in means.select("first", "places", "weights").toLocalIterator():
+            places = np.frombuffer(row["places"], np.int64)
+            weights[row["first"] + places] = np.frombuffer(row["weights"], np.float32).reshape(
+                len(places), -1)
+        shared.unpersist()
         begin += share
     return weights
 
@@ -195,10 +212,12 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     training = training.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     counts = stored(count_words(training), "word-counts")
-    by_ending = counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect()
+    by_ending = counts.groupBy("ending").agg(
+        F.sum("n"), F.count("*"), F.count_if(F.col("n") >= LEARNABLE_COUNT)).collect()
     tokens, distinct = np.zeros(ENDINGS + 1), np.zeros(ENDINGS + 1)
-    for ending, n, v in by_ending:
+    for ending, n, v, _ in by_ending:
         tokens[ending], distinct[ending] = n, v
+    feature_rows = max(LEAST_ROWS, sum(learnable for *_, learnable in by_ending))
     # The most frequent endings are classes of their own, the others share the rest.
     classes = np.arange(ENDINGS + 1) % (CLASSES // 8)
     own = CLASSES - CLASSES // 8 - 1
@@ -216,14 +235,16 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     words = common.column("word").to_numpy().view(np.uint64)
     order = np.argsort(words)
     model = docs.sparkSession.sparkContext.broadcast(LanguageModel(
-        classes, train(training, classes, frequencies / frequencies.sum()), totals, words[order],
+        classes, train(training, classes, frequencies / frequencies.sum(), feature_rows), totals,
+        words[order],
         np.log10(common.column("n").to_numpy()[order] + 0.5)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = model.value
         for batch in batches:
             for group in token_groups(batch.column("text")):
-                rows, targets = features(group), known.classes[group.endings]
+                rows = features(group, len(known.weights) - 1)
+                targets = known.classes[group.endings]
                 likely = np.concatenate([
                     _log_classes(known.weights, rows[at:at + STEP_TOKENS])[
                         np.arange(len(rows[at:at + STEP_TOKENS])), targets[at:at + STEP_TOKENS]]

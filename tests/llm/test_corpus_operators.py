@@ -271,6 +271,18 @@ def test_language_model_counts_and_beats_word_frequencies(spark, docs, empty):
     assert maxent.score_texts(empty, docs).count() == 0
 
 
+def test_language_model_learns_the_context_of_many_words(spark):
+    # Each of 60,000 made-up words is always followed by the same one of eight words.
+    follower = F.element_at(F.array(*map(F.lit, "ab cd ef gh ij kl mn op".split())),
+                            (F.col("id") % 8 + 1).cast("int"))
+    pairs = spark.range(60_000).select(F.concat(F.col("id").cast("string"), F.lit("xx ")).alias("word"),
+                                       follower.alias("next"), F.explode(F.sequence(F.lit(1), F.lit(12))).alias("i"))
+    texts = pairs.groupBy(F.pmod(F.xxhash64("word", "i"), F.lit(2000)).alias("doc_id")).agg(
+        F.array_join(F.collect_list(F.concat("word", "next")), " ").alias("text")).localCheckpoint()
+    found = maxent.score_texts(texts, texts).agg(F.sum("score") - F.sum("base_score")).first()[0]
+    assert found / (60_000 * 12) > 0.86  # log10(8) = 0.90 is to be learnt for each pair
+
+
 def test_neighbours_match_brute_force(spark):
     rand = np.random.default_rng(4)
     centres = rand.normal(size=(8, 16)) * 2
