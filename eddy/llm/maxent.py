@@ -24,7 +24,7 @@ from eddy.llm.splits import uniform
 from eddy.llm.words import mix, word_hashes
 from eddy.session import stored
 
-CLASSES = 48
+CLASSES = 64
 ENDINGS = 4096  # word endings are told apart by as many hash values
 ENDING_BYTES = 2
 # Hashed features have a row for each word with so many occurrences, and never fewer than this.

@@ -283,6 +283,14 @@ def test_language_model_learns_the_context_of_many_words(spark):
     assert found / (60_000 * 12) > 0.86  # log10(8) = 0.90 is to be learnt for each pair
 
 
+def test_language_model_tells_frequent_endings_apart(spark):
+    # Made-up words with 52 endings follow each other in one fixed order.
+    endings = [a + b for a in "abcdefghijklm" for b in "wxyz"]
+    texts = spark.createDataFrame([(i, " ".join(endings * 20)) for i in range(100)], "doc_id long, text string")
+    found = maxent.score_texts(texts, texts).agg(F.sum("score") / F.sum("n_tokens")).first()[0]
+    assert found > -0.05
+
+
 def test_neighbours_match_brute_force(spark):
     rand = np.random.default_rng(4)
     centres = rand.normal(size=(8, 16)) * 2
