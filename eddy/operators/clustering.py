@@ -46,13 +46,13 @@ def label_split(trips: DataFrame, train_weight: float = TRAIN_WEIGHT,
                             .otherwise(F.lit("test")))
 
 
-def fit_kmeans(train: DataFrame, k: int = 8, seed: int = SPLIT_SEED, max_iter: int = 100,
+def fit_kmeans(train: DataFrame, k: int = 8, seed: int = SPLIT_SEED, max_iter: int = 10_000,
                tol: float = 1e-5) -> KMeansModel:
     """Fit k-means on (lat, lon); the assembled training rows are cached during the fit.
 
     Each iteration is one pass over the training rows; it stops when no centre
     moves more than ``tol`` degrees, which leaves every centre within ``tol`` of
-    the mean of its points.
+    the mean of its points. A fit that still moves after ``max_iter`` passes is an error.
     """
     features = assemble(train.select("lat", "lon")).select(FEATURES)
     features = features.persist(StorageLevel.MEMORY_AND_DISK)
@@ -61,6 +61,8 @@ def fit_kmeans(train: DataFrame, k: int = 8, seed: int = SPLIT_SEED, max_iter: i
                        featuresCol=FEATURES, predictionCol="prediction").fit(features)
     finally:
         features.unpersist()
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means has not converged within {max_iter} passes; raise max_iter or tol")
     return model
 
 

@@ -48,6 +48,12 @@ def test_fit_is_converged_and_close_to_fixed_centres(spark, folder):
     assert _cost(train, centres) <= 1.02 * _cost(train, plans.DEFAULT_CENTRES)
 
 
+def test_a_fit_that_has_not_converged_is_an_error(spark, data_root):
+    with pytest.raises(RuntimeError, match="not converged"):
+        clustering.fit_kmeans(clustering.with_coordinates(plans._pickups(spark, f"{data_root}/sf0.001")),
+                              max_iter=1)
+
+
 def test_nearest_centre_matches_brute_force_with_ties(spark):
     # Made-up points for the test: exact ties between centres 0 and 1 go to 0.
     centres = [(0.0, 0.0), (2.0, 0.0), (0.0, 5.0)]
