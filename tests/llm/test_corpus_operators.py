@@ -183,6 +183,12 @@ def test_language_of_seen_and_unseen_words(spark, docs, empty):
     assert docs.select(nothing("text")["lang_pred"].alias("l")).distinct().collect()[0]["l"] == "und"
 
 
+def test_language_model_knows_rare_words(spark):
+    words = ["".join(c) for c in itertools.islice(itertools.product("abcdefgh", repeat=5), 30_000)]
+    texts = spark.createDataFrame([(" ".join(words[i::100]), "aa") for i in range(100)], "text string, lang string")
+    assert set(language.fit_language(texts).words) == set(words)
+
+
 def labelled(spark, mark):
     rows = [(mark(t) if i % 2 else t, i % 2) for i, (_, t, *_) in enumerate(corpus(600, 3))]
     return spark.createDataFrame(rows, "text string, label int")
