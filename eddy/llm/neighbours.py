@@ -3,7 +3,7 @@
 A neighbour graph over a sample of the vectors is cut into balanced parts that separate
 few neighbours. A small network learns to tell a vector's part; it then files every
 vector under its likeliest part and sends a query to as many of its likeliest parts as
-the sample needed for the wanted recall. Within these parts the search is exact.
+sampled vectors kept out of its training needed for the wanted recall. Within these parts the search is exact.
 """
 
 from __future__ import annotations
@@ -22,8 +22,10 @@ SAMPLE_ROWS = 16_000
 PARTS = 32
 GRAPH_NEIGHBOURS = 10
 HIDDEN = 128
-# Recall that the number of searched parts is chosen for on the sample.
+# Recall that the number of searched parts is chosen for, on vectors kept out of training:
+# one for every so many that the parts are learnt from.
 WANTED_RECALL = 0.98
+TRAINED_PER_KEPT = 4
 # Vectors and queries that one task compares.
 BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 4_000
 
@@ -115,6 +117,8 @@ def _train_router(vectors: np.ndarray, targets: np.ndarray, epochs: int = 30) ->
 
 def fit_router(vectors: np.ndarray, parts: int = PARTS, recall: float = WANTED_RECALL) -> Router:
     """Learn the parts from a sample and how many of them a query has to visit."""
+    kept = np.random.default_rng(2).permutation(len(vectors)) % (TRAINED_PER_KEPT + 1) == 0
+    unseen, vectors = vectors[kept], vectors[~kept]
     if len(vectors) < 8 * parts:  # too few to divide: one part that every query visits
         return Router(vectors.shape[1], np.zeros((vectors.shape[1] + 2, 1)), np.zeros((2, 1)), 1)
     graph = neighbour_graph(vectors, GRAPH_NEIGHBOURS)
@@ -124,11 +128,14 @@ def fit_router(vectors: np.ndarray, parts: int = PARTS, recall: float = WANTED_R
     for column in graph.T:
         np.add.at(targets, (np.arange(len(vectors)), part[column]), 1)
     router = _train_router(vectors, targets / targets.sum(axis=1, keepdims=True))
-    chances = part_chances(router, vectors)
+    # Most vectors of a large table are new to the network, queries and neighbours alike.
+    # There are fewer unseen vectors, so as near ones as in training are fewer too.
+    graph = neighbour_graph(unseen, -(-GRAPH_NEIGHBOURS // TRAINED_PER_KEPT))
+    chances = part_chances(router, unseen)
     filed = chances.argmax(axis=1)
     # Rank, for a vector as a query, of the part that each of its neighbours is filed under.
     rank = np.argsort(np.argsort(-chances, axis=1), axis=1)
-    needed = np.sort(rank[np.arange(len(vectors))[:, None], filed[graph]].ravel())
+    needed = np.sort(rank[np.arange(len(unseen))[:, None], filed[graph]].ravel())
     return router._replace(visits=int(needed[int(recall * (len(needed) - 1))]) + 1)
 
 
@@ -171,7 +178,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20,
     """
     spark = vectors.sparkSession
     rows, asked = usable(vectors), usable(queries).dropDuplicates(["vec_id"])
-    sample = bounded_sample(rows, sample_rows, "vec_id").select("embedding").toArrow().column(0)
+    sampled = sample_rows + sample_rows // TRAINED_PER_KEPT
+    sample = bounded_sample(rows, sampled, "vec_id").select("embedding").toArrow().column(0)
     lengths = np.array([len(v) for v in sample], np.int64)
     size = int(np.bincount(lengths).argmax()) if len(lengths) else 1
     sample = np.array([v.as_py() for v in sample if len(v) == size]).reshape(-1, size)

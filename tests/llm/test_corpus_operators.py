@@ -317,3 +317,15 @@ def test_neighbours_match_brute_force(spark):
     few = neighbours.nearest(vectors.where("vec_id < 5"), vectors.where("vec_id = 0"), 20)
     assert sorted(r["vec_id"] for r in few.collect()) == [1, 2, 3, 4]
     assert neighbours.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_searched_parts_suffice_for_vectors_new_to_the_router():
+    rand = np.random.default_rng(4)
+    centres = rand.normal(size=(40, 128))
+    points = centres[rand.integers(0, 40, 6000)] + 0.9 * rand.normal(size=(6000, 128))
+    router = neighbours.fit_router(points[:600])
+    chances = neighbours.part_chances(router, points[600:])
+    near = neighbours.neighbour_graph(points[600:], 20)
+    rank = np.argsort(np.argsort(-chances, axis=1), axis=1)
+    found = rank[np.arange(len(near))[:, None], chances.argmax(axis=1)[near]] < router.visits
+    assert found.mean() >= neighbours.WANTED_RECALL
