@@ -1,16 +1,14 @@
 """K-means clustering of pickup locations with Spark MLlib, plus the cluster reports.
 
-Features are the raw (lat, lon) degrees, Euclidean distance. Training input is
-persisted for the iterations of the fit and released afterwards; each
-iteration broadcasts k centres and aggregates k partial sums, so the fit
-scales with the executors.
+Features are the raw (lat, lon) degrees, Euclidean distance. Training points are
+stored once for the iterations of the fit; each iteration compares them with k
+centres and aggregates k partial sums, so the fit scales with the executors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.mllib.clustering import KMeansModel as CentresModel
@@ -18,11 +16,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eddy.functions.trips import nearest_centre, parse_trip_line, pickup_hour
+from eddy.operators.kmeans import fit_centres
 from eddy.operators.quarantine import split_outcomes
 
 FEATURES = "features"
 SPLIT_SEED = 5043
 TRAIN_WEIGHT = 0.7
+# Equal rows that are written out again at a time.
+COPY_BLOCK = 10_000
 
 
 def with_coordinates(trips: DataFrame) -> DataFrame:
@@ -38,32 +39,36 @@ def label_split(trips: DataFrame, train_weight: float = TRAIN_WEIGHT,
                 seed: int = SPLIT_SEED) -> DataFrame:
     """Add ``split`` = 'train' with probability ``train_weight`` per row, else 'test'.
 
-    One seeded uniform draw per row in a single pass, so both sides come from the
-    same evaluation and the split repeats on the same input layout.
+    The draw depends on the seed, the row's values and its number among equal rows, so
+    every reading of the same rows gives the same split, however they are ordered, stored
+    or dealt to tasks. Equal rows are counted where they are read and written out again
+    in blocks, so a row repeated very often takes little memory.
     """
-    draw = F.rand(seed)
-    return trips.withColumn("split", F.when(draw < F.lit(train_weight), F.lit("train"))
-                            .otherwise(F.lit("test")))
+    columns = trips.columns
+    counted = trips.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    blocks = counted.withColumn("_from", F.explode(F.sequence(
+        F.lit(0).cast("bigint"), F.col("_copies") - 1, F.lit(COPY_BLOCK))))
+    rows = blocks.withColumn("_copy", F.explode(F.sequence(
+        "_from", F.least(F.col("_from") + F.lit(COPY_BLOCK), "_copies") - 1)))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_copy", *columns), 11) / F.lit(2.0 ** 53)
+    return rows.select(*columns, F.when(draw < F.lit(train_weight), F.lit("train"))
+                       .otherwise(F.lit("test")).alias("split"))
 
 
 def fit_kmeans(train: DataFrame, k: int = 8, seed: int = SPLIT_SEED, max_iter: int = 10_000,
                tol: float = 1e-5) -> KMeansModel:
-    """Fit k-means on (lat, lon); the assembled training rows are cached during the fit.
+    """Fit k-means on (lat, lon) from many starts and return it as an MLlib model.
 
-    Each iteration is one pass over the training rows; it stops when no centre
-    moves more than ``tol`` degrees, which leaves every centre within ``tol`` of
-    the mean of its points. A fit that still moves after ``max_iter`` passes is an error.
+    The fit ends when no centre moves more than ``tol`` degrees, which leaves every centre
+    within ``tol`` of the mean of its points; one that still moves after ``max_iter`` passes
+    is an error.
     """
-    features = assemble(train.select("lat", "lon")).select(FEATURES)
-    features = features.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol,
-                       featuresCol=FEATURES, predictionCol="prediction").fit(features)
-    finally:
-        features.unpersist()
-    if model.summary.numIter >= max_iter:
-        raise RuntimeError(f"k-means has not converged within {max_iter} passes; raise max_iter or tol")
-    return model
+    centres = fit_centres(train, [k], seed, tol, max_iter)[k]
+    if not centres:
+        raise ValueError("there are no pickups with coordinates to fit")
+    # A model of k points with k clusters has those points as its centres.
+    return KMeans(k=max(2, len(centres)), initMode="random", maxIter=1, featuresCol=FEATURES,
+                  predictionCol="prediction").fit(assemble(centres_frame(train.sparkSession, centres)))
 
 
 def centres_frame(spark: SparkSession, centres: Sequence[Sequence[float]]) -> DataFrame:

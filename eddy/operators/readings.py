@@ -30,13 +30,17 @@ def decode_readings(records: DataFrame, value: str = "value") -> DataFrame:
     result with ``quarantine.split_outcomes`` or persist it before filtering on
     ``reason``: a filter pushed below the projections would parse again.
     """
-    # The parser stops after one value. Inside a list, anything that follows the value
-    # either breaks the list or adds an element to it.
-    listed = records.withColumn("_list", F.try_parse_json(
-        F.concat(F.lit("["), utf8_text(F.col(value)), F.lit(",0]"))))
-    alone = F.expr("size(try_variant_get(_list, '$', 'array<variant>')) = 2")
-    parsed = listed.withColumn("_json", F.when(
-        alone, F.expr("try_variant_get(_list, '$[0]', 'variant')"))).drop("_list")
+    # The parser stops after one value, so the text is parsed inside a list and inside an
+    # object. What follows a value must begin with a comma to go on in the list, and then
+    # with a named field to go on in the object: no text does both.
+    text = utf8_text(F.col(value))
+    wrapped = records.withColumns({
+        "_list": F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))),
+        "_field": F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))})
+    alone = F.expr("size(try_variant_get(_list, '$', 'array<variant>')) = 2") \
+        & F.col("_field").isNotNull()
+    parsed = wrapped.withColumn("_json", F.when(
+        alone, F.expr("try_variant_get(_list, '$[0]', 'variant')"))).drop("_list", "_field")
     typed = parsed.withColumns({
         "_object": F.expr("try_variant_get(_json, '$', 'map<string,variant>')").isNotNull(),
         **{f"_type_{field}": F.expr(f"schema_of_variant(variant_get(_json, '$.{field}'))")

@@ -5,8 +5,11 @@ Sinks never delete what is already there: a new version supersedes the old."""
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,3 +54,20 @@ def merge_into(spark: SparkSession, target: str, version: int, changes: DataFram
     merged = merge(current, changes)
     merged.write.mode("errorifexists").parquet(f"{target}/version={version}")
     return spark.read.schema(schema).parquet(f"{target}/version={version}")
+
+
+@contextmanager
+def cached_view(df: DataFrame, name: str) -> Iterator[str]:
+    """Register ``df`` as a cached temporary view while the block runs, and give its name.
+
+    Both the view and its cached rows are released at the end, so what is read from it
+    must be computed or stored inside the block.
+    """
+    view = f"{name}_{uuid.uuid4().hex[:8]}"
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.createOrReplaceTempView(view)
+    try:
+        yield view
+    finally:
+        df.sparkSession.catalog.dropTempView(view)
+        cached.unpersist()

@@ -3,17 +3,16 @@ k-means fitting, model save/load and raw line parsing."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.functions.trips import PICKUP_TIME_FORMAT
 from eddy.operators import clustering
-from eddy.session import new_run_dir
+from eddy.operators.sinks import cached_view
+from eddy.session import new_run_dir, stored
 from eddy.sources.tables import read_table
 
 # Eight pickup-area centres (lat, lon), numbered 0..7.
@@ -77,14 +76,15 @@ GROUP BY 1, 2
 
 def trip_clustering_report(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on the 70% split, label the 30% test split, register the labelled rows
-    as a cached view and report pickups per hour and cluster with Spark SQL."""
-    labelled = train_test_split(spark, folder)
+    as a cached view and report pickups per hour and cluster with Spark SQL.
+
+    The split is stored once and the report is stored before the view is released."""
+    labelled = stored(train_test_split(spark, folder), "split-pickups")
     model = clustering.fit_kmeans(labelled.where(F.col("split") == "train"))
     scored = clustering.predict(model, labelled.where(F.col("split") == "test"))
-    view = f"trip_predictions_{uuid.uuid4().hex[:8]}"
-    scored.select("dt", "lat", "lon", "base", "prediction").persist(
-        StorageLevel.MEMORY_AND_DISK).createOrReplaceTempView(view)
-    return spark.sql(HOUR_CLUSTER_REPORT_SQL.format(view=view))
+    with cached_view(scored.select("dt", "lat", "lon", "base", "prediction"),
+                     "trip_predictions") as view:
+        return stored(spark.sql(HOUR_CLUSTER_REPORT_SQL.format(view=view)), "trip-report")
 
 
 def kmeans_model_save_load(spark: SparkSession, folder: str) -> DataFrame:

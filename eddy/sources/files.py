@@ -7,7 +7,8 @@ gives that column back from the folder names (declared as text).
 Line numbers are exact without sending a file to one task: every split of a
 file is read by its own task, rows keep their order inside a split, and the
 number of lines in the earlier splits of the same file (a table with one row
-per split) is added to each row's position inside its split.
+per split) is added to each row's position inside its split. The lines are stored
+once with their positions, since a second scan may cut the files elsewhere.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from eddy.functions.trips import decimal_or_null
 from eddy.operators.joins import lookup_join
+from eddy.session import stored
 
 # Raw trip CSV fields; lat and lon are typed afterwards by a strict decimal rule.
 TRIP_CSV_TEXT_SCHEMA = "dt string, lat string, lon string, base string"
@@ -33,7 +35,7 @@ def number_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``lines`` must come directly from the reader (no shuffle in between) and carry
     ``_file`` and ``_block`` (file path and split start from ``_metadata``).
     """
-    tagged = lines.withColumn("_mid", F.monotonically_increasing_id())
+    tagged = stored(lines.withColumn("_mid", F.monotonically_increasing_id()), "numbered-lines")
     blocks = tagged.groupBy("_file", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     earlier = F.sum("_n").over(Window.partitionBy("_file").orderBy("_block")

@@ -72,6 +72,15 @@ def assign(records: DataFrame, pairs: Iterable[tuple[str, int]]) -> DataFrame:
         [(str(topic), int(partition)) for topic, partition in pairs])))
 
 
+def starting_offsets(positions: DataFrame) -> dict[str, dict[int, int]]:
+    """Stored positions (one row per partition: topic, partition, next_offset) in the form
+    that ``kafka_options`` takes as ``starting``."""
+    starts: dict[str, dict[int, int]] = {}
+    for topic, partition, offset in positions.select("topic", "partition", "next_offset").collect():
+        starts.setdefault(topic, {})[partition] = offset
+    return starts
+
+
 def kafka_options(bootstrap: str, *, topics: Iterable[str] | None = None,
                   pattern: str | None = None,
                   partitions: Iterable[tuple[str, int]] | None = None,

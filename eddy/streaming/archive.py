@@ -4,10 +4,11 @@ delivery, and consumption in bounded batches.
 * At least once: each micro-batch is appended to the archive, and only then is
   the batch committed in the checkpoint. A failure between the two repeats the
   batch on restart, so records may appear twice but are never lost.
-* Exactly once: each batch writes the records that no earlier batch delivered
-  under its batch id, then one small file with its positions. Readers see only
-  batches whose positions are stored, so a batch is visible whole or not at all.
-  After a failure, a batch with stored positions is not written again.
+* Exactly once: each batch writes the records that no earlier batch delivered,
+  then one small file with its positions. Readers see only batches whose positions
+  are stored, so a batch is visible whole or not at all. The archive numbers its own
+  batches after the last one with positions and knows the records it holds, so a
+  repeated batch, a lost checkpoint or a new reader neither loses nor repeats any.
 * Bounded batches: the source is limited per trigger (``maxOffsetsPerTrigger``
   on a live log, ``maxFilesPerTrigger`` on archived files), so progress is
   saved at least every that many records.
@@ -47,19 +48,19 @@ def start_archive_exactly_once(records: DataFrame, archive: str, checkpoint: str
                                available_now: bool = True) -> StreamingQuery:
     """Write each distinct record once below ``archive``, together with the positions.
 
-    ``archive`` and ``checkpoint`` belong together: a new checkpoint needs a new archive.
+    What the archive holds decides what is new, not the checkpoint. A live log is best
+    read from the archive's own positions (``starting_offsets(stored_positions(...))``).
     """
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
         last = last_batch_id(spark, f"{archive}/positions")
-        if last is not None and last >= batch_id:
-            return
-        fresh = first_deliveries(batch.select(*RECORD_COLUMNS), f"{archive}/delivered", batch_id)
-        write_batch(distinct_records(fresh), f"{archive}/records", batch_id)
+        number = 0 if last is None else last + 1
+        fresh = first_deliveries(batch.select(*RECORD_COLUMNS), f"{archive}/delivered", number)
+        write_batch(distinct_records(fresh), f"{archive}/records", number)
         written = spark.read.schema(RECORD_SCHEMA).parquet(
-            batch_path(f"{archive}/records", batch_id))
+            batch_path(f"{archive}/records", number))
         # One row per log partition; as a single file they appear all at once.
-        write_batch(next_offsets(written).coalesce(1), f"{archive}/positions", batch_id)
+        write_batch(next_offsets(written).coalesce(1), f"{archive}/positions", number)
 
     writer = records.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()

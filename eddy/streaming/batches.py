@@ -8,12 +8,15 @@ after any failure and restart each batch's output exists exactly once.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "batch_id"
+# Spark's error conditions for a missing folder and for one without any data file.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def batch_path(folder: str, batch_id: int) -> str:
@@ -37,10 +40,13 @@ def read_batches(spark: SparkSession, folder: str,
 
 
 def last_batch_id(spark: SparkSession, folder: str) -> int | None:
-    """Greatest batch id written below ``folder`` (one number, from folder names)."""
+    """Greatest batch id written below ``folder`` (one number, from folder names), or None
+    where nothing was written yet. Any other reading error is raised."""
     try:
         row = read_batches(spark, folder).agg(F.max(BATCH_COLUMN)).first()
-    except Exception:  # no batch written yet
+    except AnalysisException as error:
+        if error.getCondition() not in NOTHING_WRITTEN:
+            raise
         return None
     return None if row is None or row[0] is None else int(row[0])
 

@@ -67,7 +67,8 @@ GOOD = json.dumps({"id": "s", "timestamp": 5, "temperature": 1.5})
 
 @pytest.mark.parametrize(("value", "valid"), [
     (GOOD, True), (f" {GOOD} ", True), (f"{GOOD} garbage", False), (GOOD + GOOD, False),
-    (f"{GOOD},{GOOD}", False), ("", False), (f"[{GOOD}]", False)])
+    (f"{GOOD},{GOOD}", False), ("", False), (f"[{GOOD}]", False), (f"{GOOD},0] junk", False),
+    (f"{GOOD}}} junk", False), (f'{GOOD},"a":1}} junk', False), (f"{GOOD}] junk", False)])
 def test_only_a_single_json_object_is_a_reading(spark, value, valid):
     rows = spark.createDataFrame([(value.encode(),)], "value binary")
     reason = decode_readings(rows).select("reason", "ts_ms").collect()[0]

@@ -39,6 +39,21 @@ def test_line_numbers_survive_files_split_across_tasks(spark, tmp_path):
     assert got == [(i + 1, x) for i, x in enumerate(lines)]
 
 
+def test_no_line_is_lost_when_files_are_cut_differently_later(spark, tmp_path):
+    folder = tmp_path / "recut" / "source=big.txt"
+    folder.mkdir(parents=True)
+    lines = [f"line {i}" for i in range(5000)]
+    (folder / "part-0.txt").write_text("".join(f"{x}\n" for x in lines))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        df = read_text_lines(spark, str(tmp_path / "recut"))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+        got = sorted((r["line_no"], r["line"]) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == [(i + 1, x) for i, x in enumerate(lines)]
+
+
 CSV_LINES = [
     '"Date/Time","Lat","Lon","Base"',
     "9/1/2014 0:11:00,40.7,-74.0,B02512",

@@ -5,9 +5,9 @@ import datetime as dt
 import pytest
 
 from eddy.operators.offsets import next_offsets
-from eddy.sources.records import RECORD_SCHEMA, read_records_stream
+from eddy.sources.records import RECORD_SCHEMA, read_records_stream, starting_offsets
 from eddy.streaming import archive
-from eddy.streaming.batches import run_available
+from eddy.streaming.batches import last_batch_id, run_available
 from eddy.streaming.delivered import SUMMARY_EVERY, first_deliveries
 from eddy.streaming.sensors import decode_topic_batches
 
@@ -74,3 +74,22 @@ def test_archive_holds_each_record_once_after_a_failure(spark, tmp_path, lost):
     assert sorted((r.partition, r.offset) for r in records.collect()) == [(0, 5), (0, 6), (0, 9), (0, 12), (1, 1)]
     assert sorted(archive.stored_positions(spark, folder).collect()) == \
         sorted(next_offsets(records).drop("metadata").collect())
+
+
+def test_an_archive_goes_on_from_its_own_positions_without_a_checkpoint(spark, tmp_path):
+    source, folder = str(tmp_path / "in"), str(tmp_path / "archive")
+    for attempt, rows in enumerate(([record(5), record(6)], [record(6), record(9)], [record(10)])):
+        deliver(spark, source, rows)
+        run_available(archive.start_archive_exactly_once(
+            read_records_stream(spark, source), folder, str(tmp_path / f"checkpoint-{attempt}")))
+    found = archive.read_exactly_once_archive(spark, folder)
+    assert sorted(r.offset for r in found.collect()) == [5, 6, 9, 10]
+    assert starting_offsets(archive.stored_positions(spark, folder)) == {"t": {0: 11}}
+
+
+def test_only_a_missing_folder_means_that_no_batch_was_written(spark, tmp_path):
+    assert last_batch_id(spark, str(tmp_path / "none")) is None
+    (tmp_path / "broken" / "batch_id=3").mkdir(parents=True)
+    (tmp_path / "broken" / "batch_id=3" / "part-0.parquet").write_bytes(b"not a parquet file")
+    with pytest.raises(Exception):
+        last_batch_id(spark, str(tmp_path / "broken"))

@@ -24,7 +24,23 @@ def test_split_covers_every_row_once_and_repeats(spark, folder):
     train = sum(r["split"] == "train" for r in rows)
     assert abs(train - 0.7 * n) <= 4 * math.sqrt(0.21 * n) + 1
     again = plans.train_test_split(spark, folder).collect()
-    assert [tuple(r) for r in again] == [tuple(r) for r in rows]
+    assert sorted(map(repr, again)) == sorted(map(repr, rows))
+
+
+def test_split_does_not_depend_on_how_rows_are_stored(spark, folder):
+    pickups = clustering.with_coordinates(plans._pickups(spark, folder))
+    for columns in (["dt", "lat", "lon"], ["lat"]):  # with few columns, many rows are equal
+        rows = pickups.select(*columns)
+        one = clustering.label_split(rows.coalesce(1)).collect()
+        other = clustering.label_split(rows.orderBy(F.rand()).repartition(7)).collect()
+        assert len(one) == rows.count()
+        assert sorted(map(repr, one)) == sorted(map(repr, other))
+
+
+def test_copies_of_one_row_are_split_too(spark):
+    rows = spark.range(25_000).select(F.lit(1.5).alias("lat"))
+    train = clustering.label_split(rows).where("split = 'train'").count()
+    assert abs(train - 17_500) < 4 * math.sqrt(0.21 * 25_000)
 
 
 def _cost(points, centres):
@@ -82,3 +98,4 @@ def test_clustering_report_counts_the_test_split(spark, folder):
     report = plans.trip_clustering_report(spark, folder)
     test_rows = plans.train_test_split(spark, folder).where(F.col("split") == "test").count()
     assert report.agg(F.sum("count")).first()[0] == test_rows
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("trip_predictions")]
