@@ -3,7 +3,7 @@
 One zstandard dictionary is trained on what is special to toxic texts, one on ordinary
 text. Each short window of a text is compressed with both; where the toxic dictionary
 saves bytes, the window reads like toxic text. How many windows must save how much is
-calibrated on labelled texts.
+calibrated on labelled texts that the dictionaries compressing them have not seen.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm.splits import bounded_sample
+from eddy.llm.splits import uniform
 from eddy.session import stored
 
 # Labelled texts that the dictionaries and thresholds are fitted on, about, at most.
@@ -44,6 +44,7 @@ class ToxicityModel(NamedTuple):
     toxic: bytes
     ordinary: bytes
     weights: np.ndarray
+    share: float = 0.0  # of toxic texts in the corpus; the score of a text without words
 
 
 def windows(text: str) -> list[str]:
@@ -58,15 +59,26 @@ def spread(window: str) -> bytes:
 
 
 def _train(counted: list[tuple[str, int]]) -> bytes:
-    """A dictionary of windows, each weighted by its count."""
+    """A dictionary of windows, each weighted by its count; ``counted`` is in falling order.
+
+    What training selects can be a small and chance part of the windows, so the commonest
+    ones follow it and fill half of the dictionary.
+    """
     total = sum(n for _, n in counted) or 1
     scale = min(1.0, 2 * DICTIONARY_WINDOWS / total)
     samples = [spread(w) for w, n in counted for _ in range(max(1, round(n * scale)))]
+    common = bytearray()
+    for window, _ in counted:
+        data = spread(window)
+        if len(common) + len(data) > DICTIONARY_BYTES // 2:
+            break
+        common = data + common  # the nearest to the end are the cheapest to refer to
     try:
-        trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
-        return trained[-DICTIONARY_BYTES + 300:]  # the content without its coding tables
-    except zstandard.ZstdError:  # too few samples to train on: the windows themselves
-        return b"".join(spread(w) for w, _ in reversed(counted))[-DICTIONARY_BYTES:]
+        trained = zstandard.train_dictionary(DICTIONARY_BYTES // 2, samples).as_bytes()
+        trained = trained[-DICTIONARY_BYTES // 2 + 300:]  # the content without its coding tables
+    except zstandard.ZstdError:  # too few samples to train on
+        trained = b""
+    return trained + bytes(common)
 
 
 def _compressor(content: bytes) -> Callable[[bytes], bytes]:
@@ -99,50 +111,69 @@ class _Savings(dict):
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0,
-                 steps: int = 50) -> np.ndarray:
-    """Weights of a logistic regression by Newton steps; the last feature is constant.
+                 steps: int = 100) -> np.ndarray:
+    """Weights of a logistic regression; the last feature is constant.
 
-    ``ridge`` penalises the weights of features scaled to unit deviation.
+    ``ridge`` penalises the weights of features scaled to unit deviation. Newton steps are
+    halved until they lower the loss, so the fit converges from any data.
     """
-    scale = np.maximum(features.std(axis=0), 1e-6)
-    scale[-1] = 1.0
-    features = features / scale
+    scale = np.maximum(features.std(axis=0), 1e-3)
+    middle = features.mean(axis=0)
+    scale[-1], middle[-1] = 1.0, 0.0
+    features = (features - middle) / scale
+    penalty = np.full(features.shape[1], ridge)
+    penalty[-1] = 1e-3
     weights = np.zeros(features.shape[1])
-    penalty = ridge * np.eye(len(weights))
-    penalty[-1, -1] = 1e-6
+
+    def loss(weights: np.ndarray) -> float:
+        odds = features @ weights
+        return float((np.logaddexp(0, odds) - labels * odds).sum() + penalty @ weights**2 / 2)
+
+    now = loss(weights)
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
-        slope = features.T @ (labels - p) - penalty @ weights
-        curve = (features * (p * (1 - p))[:, None]).T @ features + penalty
-        step = np.linalg.solve(curve, slope)
-        weights += np.clip(step, -5, 5)
-        if np.abs(step).max() < 1e-6:
+        slope = features.T @ (labels - p) - penalty * weights
+        step = np.linalg.solve((features.T * (p * (1 - p))) @ features + np.diag(penalty), slope)
+        while (new := loss(weights + step)) > now and np.abs(step).max() > 1e-9:
+            step /= 2
+        if now - new < 1e-9 * max(1.0, now):
             break
-    return weights / scale
+        weights, now = weights + step, new
+    weights = weights / scale
+    weights[-1] -= middle @ weights
+    return weights
 
 
-def fit_toxicity(labelled: DataFrame, toxic_rows: int = TOXIC_ROWS,
-                 ordinary_rows: int = ORDINARY_ROWS) -> ToxicityModel:
-    """Learn from rows of ``text`` and ``label`` (1: toxic).
+def _sample(labelled: DataFrame, toxic_rows: int, ordinary_rows: int) -> DataFrame:
+    """text, label and kept_out (true for a third) of a bounded number of unlike texts.
 
-    About ``toxic_rows`` toxic and ``ordinary_rows`` other texts are used at most, picked
-    by a hash of the text. The toxic dictionary is trained on the windows whose opening
-    letters are found in toxic texts far more often than in others.
+    Texts that share their smallest five-word hash are copies or near-copies of each other.
+    One of them is used, so that a text that was copied often weighs no more than others
+    and never meets a dictionary that was trained on its copy.
     """
-    spark = labelled.sparkSession
-    all_toxic, all_texts = labelled.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
-    texts = stored(bounded_sample(labelled.where("label = 1"), toxic_rows, "text").unionByName(
-        bounded_sample(labelled.where("label = 0"), ordinary_rows, "text"))
-        .select("text", "label"), "toxicity-sample")
-    toxic, ordinary = texts.agg(F.coalesce(F.sum("label"), F.lit(0)),
-                                F.coalesce(F.sum(1 - F.col("label")), F.lit(0))).first()
-    if not toxic or not ordinary:  # nothing to tell apart: every text scores the known share
-        return ToxicityModel(b"toxic", b"ordinary", np.append(
-            np.zeros(_HIGHEST - _LOWEST + 1), 5.0 if toxic else -5.0))
-
-    word = F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("word")
-    counted = stored(texts.select("label", word).where("word != ''").groupBy(
-        F.substring(F.concat(F.lit(" "), "word"), 1, WINDOW).alias("window")).agg(
+    texts = labelled.withColumn("hash", F.xxhash64("text"))
+    counts = {r["label"]: r["n"] for r in texts.groupBy("label").agg(
+        F.count_distinct("hash").alias("n")).collect()}
+    share = F.when(F.col("label") == 1, toxic_rows / max(1, counts.get(1, 0))).otherwise(
+        ordinary_rows / max(1, counts.get(0, 0)))
+    words = F.split(F.lower("text"), r"\s+")
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - 4, F.lit(1))),
+                       lambda i: F.xxhash64(F.slice(F.col("words"), i, 5)))
+    chosen = texts.where(uniform(11, "hash") < share).withColumn("words", words)
+    return chosen.groupBy(F.array_min(runs).alias("run")).agg(
+        F.max_by(F.struct("text", "label"), F.struct("label", "hash")).alias("kept")).select(
+        "kept.*", (uniform(12, "run") < 1 / 3).alias("kept_out"))
+
+
+def _train_dictionaries(texts: DataFrame, toxic: int, ordinary: int) -> ToxicityModel:
+    """Dictionaries from ``texts``, of which ``toxic`` are toxic and ``ordinary`` are not.
+
+    The toxic one is trained on the windows whose opening letters are found in toxic texts
+    far more often than in others.
+    """
+    joined = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower("text"), r"(?U)\s+", " ")))
+    found = F.array_distinct(F.regexp_extract_all(joined, F.lit(_PIECES.pattern), F.lit(0)))
+    counted = stored(texts.select("label", F.explode(found).alias("window")).groupBy("window").agg(
         F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")),
         "toxicity-windows")
     openings = F.explode(F.array_distinct(F.array(
@@ -154,7 +185,7 @@ def fit_toxicity(labelled: DataFrame, toxic_rows: int = TOXIC_ROWS,
     special = counted.select(openings, "toxic", "ordinary").where(
         F.length("opening") >= min(OPENINGS)).groupBy("opening").agg(
         F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).where(
-        (F.col("toxic") > expected)).select("opening", evidence.alias("evidence"))
+        F.col("toxic") > expected).select("opening", evidence.alias("evidence"))
     # Small samples hold no strong evidence; there the best openings have to do.
     special = special.orderBy(F.desc("evidence"), "opening").limit(5_000).collect()
     strong = {r.opening for r in special if r.evidence >= LEAST_EVIDENCE} or \
@@ -164,8 +195,29 @@ def fit_toxicity(labelled: DataFrame, toxic_rows: int = TOXIC_ROWS,
         DICTIONARY_WINDOWS).collect()] for rows in (
         chosen.groupBy("window").agg(F.max("toxic").alias("n")).where("n > 0"),
         counted.select("window", F.col("ordinary").alias("n")).where("n > 0"))]
-    model = ToxicityModel(_train(top[0]), _train(top[1]), np.zeros(0))
+    return ToxicityModel(_train(top[0]), _train(top[1]), np.zeros(0))
+
+
+def fit_toxicity(labelled: DataFrame, toxic_rows: int = TOXIC_ROWS,
+                 ordinary_rows: int = ORDINARY_ROWS) -> ToxicityModel:
+    """Learn from rows of ``text`` and ``label`` (1: toxic).
+
+    About ``toxic_rows`` toxic and ``ordinary_rows`` other texts are used at most, picked by
+    a hash of the text; near-copies count once. The dictionaries are trained on two thirds
+    of them, and how much saving tells toxic texts apart is learnt on the last third.
+    """
+    spark = labelled.sparkSession
+    all_toxic, all_texts = labelled.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
+    texts = stored(_sample(labelled, toxic_rows, ordinary_rows), "toxicity-sample")
+    sizes = {(r["kept_out"], r["label"]): r["count"]
+             for r in texts.groupBy("kept_out", "label").count().collect()}
+    share = all_toxic / max(1, all_texts)
+    if len(sizes) < 4:  # too few texts to learn from: every text scores the known share
+        odds = float(np.log((share + 1e-3) / (1 - share + 1e-3)))
+        return ToxicityModel(b"toxic", b"ordinary", np.append(
+            np.zeros(_HIGHEST - _LOWEST + 1), odds), share)
 
+    model = _train_dictionaries(texts.where("not kept_out"), sizes[False, 1], sizes[False, 0])
     shared = spark.sparkContext.broadcast(model)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -174,18 +226,19 @@ def fit_toxicity(labelled: DataFrame, toxic_rows: int = TOXIC_ROWS,
             yield pd.DataFrame({"label": rows["label"], "features": [
                 savings.features(t) for t in rows["text"]]})
 
-    rows = texts.mapInPandas(describe, "label int, features array<double>").toPandas()
+    rows = texts.where("kept_out").select("label", "text").mapInPandas(
+        describe, "label int, features array<double>").toPandas()
     weights = fit_logistic(np.stack(rows["features"].to_list()), rows["label"].to_numpy(float))
     # The sample holds toxic texts at another rate than the corpus: correct the odds.
-    weights[-1] += np.log(all_toxic / (all_texts - all_toxic) * ordinary / toxic)
-    return model._replace(weights=weights)
+    weights[-1] += np.log(all_toxic / (all_texts - all_toxic) * sizes[True, 0] / sizes[True, 1])
+    return model._replace(weights=weights, share=share)
 
 
 def toxicity_scorer(spark: SparkSession, model: ToxicityModel) -> Callable[[Column | str], Column]:
     """A function from a text column to a score from 0 to 1, higher where likelier toxic.
 
-    Every window of the whole text counts; a null or empty text has no windows and gets
-    the score of the constant alone.
+    Every window of the whole text counts. A null text or one without words says nothing
+    and gets the share of toxic texts in the training corpus.
     """
     shared = spark.sparkContext.broadcast(model)
 
@@ -194,6 +247,8 @@ def toxicity_scorer(spark: SparkSession, model: ToxicityModel) -> Callable[[Colu
         savings, weights = _Savings(shared.value), shared.value.weights
         for texts in batches:
             values = np.array([savings.features(t) @ weights for t in texts], float)
-            yield pd.Series(1 / (1 + np.exp(-np.clip(values, -30, 30))))
+            scores = 1 / (1 + np.exp(-np.clip(values, -30, 30)))
+            yield pd.Series([score if text and not text.isspace() else shared.value.share
+                             for score, text in zip(scores, texts, strict=True)], dtype=float)
 
     return score
