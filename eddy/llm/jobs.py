@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eddy.llm import language, maxent, mixing, neardup, neighbours, packing, quality, rules, tokenfiles, toxicity
+from eddy.llm import (centroids, language, maxent, mixing, neardup, neighbours, packing, quality, rules,
+                      secrets, tokenfiles, toxicity, whitening)
 from eddy.llm.splits import id_remainder, with_label
 from eddy.llm.tokens import share_tokenizer
 from eddy.sources.tables import read_table
@@ -83,3 +84,24 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = share_tokenizer(spark, "word_bpe_49k.json")
     return packing.pack(packing.token_pieces(
         read_table(spark, folder, "documents"), tokenizer, end_id=0))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and locate the secrets in every document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    find = secrets.secret_finder(spark, secrets.fit_secrets(docs))
+    return docs.select("doc_id", find("text").alias("found")).select(
+        "doc_id", "found.n_assign", "found.n_access", "found.n_hex",
+        F.sha2(F.col("found.base").cast("binary"), 256).alias("base_sha256"), "found.spans")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the embeddings around sixteen centroids, each named by a hash of its components."""
+    found = centroids.cluster_vectors(read_table(spark, folder, "embeddings"))
+    name = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    return found.withColumn("centroid_sha256", name).drop("centroid")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the sixteen directions of most variance, at unit variance."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +25,8 @@ LONGEST_GRAM = 4
 # Unseen words whose scores a task remembers.
 REMEMBERED_WORDS = 300_000
 
-_WORD = re.compile(r"[^\W\d_]+")
+# Letters alone, as in the counting of words: signs such as ½ or ① are none.
+_WORD = regex.compile(r"\p{L}+")
 
 
 class LanguageModel(NamedTuple):

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eddy.llm.tokens import TextEncoder
+from eddy.llm.tokens import text_encoder
 from eddy.session import stored
 
 SEQUENCE_TOKENS = 2048
@@ -41,7 +41,7 @@ def token_pieces(docs: DataFrame, tokenizer: Broadcast, end_id: int,
     schema = T.StructType.fromDDL(fields + (", ids array<int>" if with_ids else ""))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer.value)
+        encoder = text_encoder(tokenizer.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -100,22 +100,25 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS,
          group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Add sequence_id and offset to ``pieces`` (rows with a ``length``).
 
-    ``pieces`` is dealt at random into groups of about ``group_pieces`` rows, so no
-    source or length gathers in one task, and each group is packed by ``best_fit``.
-    By default only the token capacity binds. Offsets run without gaps from 0.
+    Rows are dealt at random into groups of about ``group_pieces``, so no source or length
+    gathers in one task, and each group is packed by ``best_fit``. Only row numbers and
+    lengths go through it; their places are joined back to the stored pieces. By default
+    only the token capacity binds. Offsets run without gaps from 0. Repeated rows are placed
+    each, an empty table gives an empty one, and columns of ``pieces`` that are called
+    sequence_id or offset are replaced.
     """
     capacity = (sequence_tokens, max_pieces or sequence_tokens,
                 max_attention or float(sequence_tokens) ** 2)
-    pieces = stored(pieces, "token-pieces")
+    pieces = stored(pieces.drop("sequence_id", "offset").withColumn(
+        "_row", F.monotonically_increasing_id()), "token-pieces")
     groups = max(1, round(pieces.count() / group_pieces))
-    schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
-                           T.StructField("offset", T.LongType())])
 
     def place(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         bins, offsets = best_fit(rows["length"].to_numpy(np.int64), capacity, weights)
-        return rows.drop(columns="_group").assign(sequence_id=key[0] * 2**32 + bins,
-                                                  offset=offsets)
+        return pd.DataFrame({"_row": rows["_row"], "sequence_id": key[0] * 2**32 + bins,
+                             "offset": offsets})
 
-    # Copies of one document must not share a group by their key, hence the row's own number.
-    key = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))
-    return pieces.withColumn("_group", key).groupBy("_group").applyInPandas(place, schema)
+    group = F.pmod(F.xxhash64("_row"), F.lit(groups)).alias("_group")
+    places = pieces.select("_row", "length", group).groupBy("_group").applyInPandas(
+        place, "_row long, sequence_id long, offset long")
+    return pieces.join(places, "_row").drop("_row")

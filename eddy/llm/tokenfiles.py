@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eddy.llm.bitpack import Reader, Writer, width_of
-from eddy.llm.tokens import TextEncoder
+from eddy.llm.tokens import text_encoder
 from eddy.session import new_run_dir, stored
 
 # Ids that a file holds at most, so that a task packs it in bounded memory.
@@ -39,7 +39,7 @@ def write_token_files(docs: DataFrame, tokenizer: Broadcast, end_id: int,
     folder = (folder or new_run_dir(docs.sparkSession, "token-files")).rstrip("/")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer.value)
+        encoder = text_encoder(tokenizer.value)
         width = width_of(max(encoder.size, end_id + 1))
         names = ["file", "path", "documents", "ids", "doc_ids"]
         files = 0

@@ -7,6 +7,7 @@ same as those of encoding the text as a whole.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import sys
@@ -35,8 +36,14 @@ def share_tokenizer(spark: SparkSession, file: str, folder: str | None = None) -
         return spark.sparkContext.broadcast(f.read())
 
 
+@functools.lru_cache(maxsize=2)
+def text_encoder(tokenizer_json: str) -> TextEncoder:
+    """The encoder of a worker process, which keeps its pieces from task to task."""
+    return TextEncoder(tokenizer_json)
+
+
 class TextEncoder:
-    """Turns texts into token ids; made once per task from the shared tokenizer."""
+    """Turns texts into token ids, from the content of a tokenizer file."""
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)

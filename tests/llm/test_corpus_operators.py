@@ -22,6 +22,7 @@ from eddy.llm import (bitpack, language, maxent, mixing, neardup, neighbours, pa
 from eddy.llm.components import connected_components
 from eddy.llm.tokens import TextEncoder, share_tokenizer
 from eddy.llm.words import word_hashes
+from eddy.session import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = {"aa": ["river", "stone", "window", "yellow", "thing", "walks", "under"],
@@ -176,7 +177,7 @@ def test_a_bad_host_is_dropped_but_a_small_one_is_not(spark):
 
 def test_language_of_seen_and_unseen_words(spark, docs, empty):
     score = language.language_scorer(spark, language.fit_language(docs))
-    texts = ["yellow river", "gelbe fenster", "riverly windowst", "fensterung", None, "", "12 !!"]
+    texts = ["yellow river", "gelbe fenster", "riverly windowst", "fensterung", None, "", "½ ² ① 12 !!"]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select(score("text").alias("s"))
     assert [r["s"]["lang_pred"] for r in rows.collect()] == ["aa", "bb", "aa", "bb", "und", "und", "und"]
     nothing = language.language_scorer(spark, language.fit_language(empty))
@@ -283,8 +284,8 @@ def test_language_model_learns_the_context_of_many_words(spark):
                             (F.col("id") % 8 + 1).cast("int"))
     pairs = spark.range(60_000).select(F.concat(F.col("id").cast("string"), F.lit("xx ")).alias("word"),
                                        follower.alias("next"), F.explode(F.sequence(F.lit(1), F.lit(12))).alias("i"))
-    texts = pairs.groupBy(F.pmod(F.xxhash64("word", "i"), F.lit(2000)).alias("doc_id")).agg(
-        F.array_join(F.collect_list(F.concat("word", "next")), " ").alias("text")).localCheckpoint()
+    texts = stored(pairs.groupBy(F.pmod(F.xxhash64("word", "i"), F.lit(2000)).alias("doc_id")).agg(
+        F.array_join(F.collect_list(F.concat("word", "next")), " ").alias("text")), "pair-texts")
     found = maxent.score_texts(texts, texts).agg(F.sum("score") - F.sum("base_score")).first()[0]
     assert found / (60_000 * 12) > 0.86  # log10(8) = 0.90 is to be learnt for each pair
 
