@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eddy.functions.numeric import is_finite
@@ -109,6 +109,13 @@ def with_nearest(points: DataFrame, centres: dict[int, Centres]) -> DataFrame:
         *points.columns, "_fit.k", "_fit.at.cluster", "_fit.at.away")
 
 
+def centre_rows(spark: SparkSession, centres: dict[int, Centres]) -> DataFrame:
+    """One row for each centre: k, cluster, lat and lon."""
+    return spark.createDataFrame([(k, i, float(a), float(b)) for k, found in centres.items()
+                                  for i, (a, b) in enumerate(found)],
+                                 "k int, cluster int, lat double, lon double")
+
+
 def refine(points: DataFrame, centres: dict[int, Centres], tol: float = 1e-5,
            max_iter: int = 10_000) -> dict[int, Centres]:
     """Move every centre to the mean of its points until none moves more than ``tol``.

@@ -110,3 +110,25 @@ def group_totals(df: DataFrame, group: Sequence[str], order: Sequence[Column | s
         else:
             cols.append(_LOCAL_AGG[kind](value_col).alias(name))
     return df.groupBy(*group).agg(*cols)
+
+
+def neighbour_value(df: DataFrame, group: Sequence[str], order: str, block: Column, value: Column,
+                    following: bool = False) -> DataFrame:
+    """Add ``neighbour``: ``value`` in the row before each row of its group (or after it, with
+    ``following``), null where there is none.
+
+    ``order`` must tell the rows of a group apart, and ``block`` must grow with it, such as
+    the day of a time. Each block is looked at by itself and only its last value is handed
+    on, so a group holding a third of all rows is spread over many tasks. ``df`` is read
+    twice and should be stored.
+    """
+    keys, pick = [*group, "_block"], F.min_by if following else F.max_by
+
+    def ordered(*by: str, then: str):
+        return Window.partitionBy(*by).orderBy(F.col(then).desc() if following else F.col(then))
+
+    rows = df.withColumns({"_block": block, "_value": F.struct(value.alias("v"))})
+    ends = rows.groupBy(*keys).agg(pick("_value", order).alias("_end")).withColumn(
+        "_handed", F.lag("_end").over(ordered(*group, then="_block"))).drop("_end")
+    near = F.coalesce(F.lag("_value").over(ordered(*keys, then=order)), F.col("_handed"))
+    return rows.join(ends, keys).withColumn("neighbour", near["v"]).drop("_block", "_value", "_handed")

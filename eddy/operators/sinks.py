@@ -10,9 +10,11 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eddy.operators.routing import partition_by_range
+
 
 def write_ordered(df: DataFrame, order: Sequence[Column], folder: str) -> DataFrame:
     """Write ``df`` globally sorted (range-partitioned, so part files follow the
@@ -21,6 +23,22 @@ def write_ordered(df: DataFrame, order: Sequence[Column], folder: str) -> DataFr
     return df.sparkSession.read.parquet(folder).orderBy(*order)
 
 
+def write_ranges(df: DataFrame, order: Sequence[str], files: int, folder: str) -> DataFrame:
+    """Write ``df`` as about ``files`` files of like size that follow each other in ``order``.
+
+    Returns one row for each file with rows: file_no from 0, rows, and the values of ``order``
+    in its first and last row (structs ``first`` and ``last``).
+    """
+    partition_by_range(df, files, *order).sortWithinPartitions(*order).write.parquet(folder)
+    ends = F.struct(*order)
+    held = df.sparkSession.read.schema(df.schema).parquet(folder).select(
+        F.col("_metadata.file_path").alias("file"), ends.alias("at")).groupBy("file").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("at").alias("first"), F.max("at").alias("last"))
+    # One row for each file, numbered in one task.
+    number = F.row_number().over(Window.orderBy("first", "last")) - 1
+    return held.select(number.alias("file_no"), "rows", "first", "last")
+
+
 def text_line_sink(folder: str) -> Callable[[DataFrame], None]:
     """A user sink that appends one text line per row (the ``line`` column)."""
     def sink(df: DataFrame) -> None:

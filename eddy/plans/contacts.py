@@ -23,6 +23,13 @@ def contacts_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return merge_into(spark, target, 2, changes, contacts.merge_changes, CONTACTS_SCHEMA)
 
 
+def contact_history(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge every change into the history at ``table`` (by default a new one) and return all versions."""
+    table = table or f"{new_run_dir(spark, 'contact-history')}/table"
+    contacts.merge_history(read_table(spark, folder, "customer_contacts"), table)
+    return contacts.read_history(spark, table)
+
+
 def filter_name_prefix(spark: SparkSession, folder: str, prefix: str = "D") -> DataFrame:
     """Contacts whose name starts with ``prefix``, compared exactly."""
     return (read_table(spark, folder, "customer_contacts")
@@ -38,4 +45,20 @@ SELECT id, name, email, fax_number, country, schema_version, updated_at FROM (
   FROM customer_contacts) WHERE rn = 1
 """
 
+_VERSION = "(name, email, fax_number, country, schema_version)"
+
+CONTACT_HISTORY_SQL = f"""
+WITH r AS (SELECT * FROM (
+       SELECT *, row_number() OVER (
+           PARTITION BY id, updated_at ORDER BY schema_version DESC NULLS LAST,
+           name DESC NULLS LAST, email DESC NULLS LAST, fax_number DESC NULLS LAST,
+           country DESC NULLS LAST) AS rn
+       FROM customer_contacts) WHERE rn = 1),
+     v AS (SELECT *, row{_VERSION} IS DISTINCT FROM lag(row{_VERSION}) OVER (
+               PARTITION BY id ORDER BY updated_at) AS starts FROM r)
+SELECT id, name, email, fax_number, country, schema_version, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at) AS valid_to
+FROM v WHERE starts
+"""
+
 NAME_PREFIX_SQL = "SELECT id, name FROM customer_contacts WHERE starts_with(name, 'D')"

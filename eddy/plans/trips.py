@@ -9,8 +9,9 @@ from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eddy.functions.numeric import is_finite
 from eddy.functions.trips import PICKUP_TIME_FORMAT
-from eddy.operators import clustering
+from eddy.operators import clustering, kmeans
 from eddy.operators.sinks import cached_view
 from eddy.session import new_run_dir, stored
 from eddy.sources.tables import read_table
@@ -87,6 +88,45 @@ def trip_clustering_report(spark: SparkSession, folder: str) -> DataFrame:
         return stored(spark.sql(HOUR_CLUSTER_REPORT_SQL.format(view=view)), "trip-report")
 
 
+CLUSTER_COUNTS = (2, 4, 6, 8, 10, 12)
+
+
+def choose_cluster_count(spark: SparkSession, folder: str,
+                         counts: Sequence[int] = CLUSTER_COUNTS) -> DataFrame:
+    """Fit several numbers of clusters to all pickups; each centre with its pickups and cost."""
+    pickups = _pickups(spark, folder)
+    centres = kmeans.fit_centres(pickups, counts)
+    found = kmeans.with_nearest(kmeans.weighted_points(pickups), centres).groupBy("k", "cluster").agg(
+        F.sum("n").alias("pickups"), F.sum(F.col("away") * F.col("n")).alias("cost"))
+    return kmeans.centre_rows(spark, centres).join(found, ["k", "cluster"], "left").select(
+        "k", "cluster", "lat", "lon", F.coalesce("pickups", F.lit(0)).cast("bigint").alias("pickups"),
+        F.coalesce("cost", F.lit(0.0)).alias("cost"))
+
+
+def retrain_trip_model(spark: SparkSession, folder: str,
+                       saved: Sequence[tuple[float, float]] = DEFAULT_CENTRES,
+                       path: str | None = None) -> DataFrame:
+    """Fit new centres on 70% of the pickups and compare them with the saved ones on the rest;
+    the model that fits the rest better is saved at ``path`` for later jobs."""
+    finite = _pickups(spark, folder).select("lat", "lon").where(
+        is_finite(F.col("lat")) & is_finite(F.col("lon")))
+    split = stored(clustering.label_split(finite), "split-pickups")
+    fitted = kmeans.fit_centres(split.where("split = 'train'"), [len(saved)])[len(saved)]
+    models = {0: [tuple(c) for c in saved], 1: fitted}
+    rows = split.groupBy("lat", "lon", "split").agg(F.count(F.lit(1)).alias("n"))
+    parts = [(part, F.col("split") == part) for part in ("train", "test")]
+    found = kmeans.with_nearest(rows, {k: c for k, c in models.items() if c}).groupBy("k", "cluster").agg(
+        *[F.sum(F.when(here, F.col("n"))).alias(f"{part}_pickups") for part, here in parts],
+        *[F.sum(F.when(here, F.col("away") * F.col("n"))).alias(f"{part}_cost") for part, here in parts])
+    report = stored(kmeans.centre_rows(spark, models).join(found, ["k", "cluster"], "left").fillna(0), "model-report")
+    cost = {r["k"]: r["cost"] for r in report.groupBy("k").agg(F.sum("test_cost").alias("cost")).collect()}
+    best = 1 if 1 in cost and cost[1] < cost[0] else 0
+    clustering.save_centres(spark, models[best], path or f"{new_run_dir(spark, 'trip-model')}/model")
+    return report.select(
+        F.when(F.col("k") == 0, "saved").otherwise("new").alias("model"), "cluster", "lat", "lon",
+        "train_pickups", "test_pickups", "train_cost", "test_cost", (F.col("k") == best).alias("in_use"))
+
+
 def kmeans_model_save_load(spark: SparkSession, folder: str) -> DataFrame:
     """Save a fitted model, reload it as another job would, and label every pickup."""
     path = f"{new_run_dir(spark, 'kmeans-model')}/model"

@@ -5,7 +5,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from eddy.plans import contacts, offers, records, trips, words
+from eddy.plans import contacts, offers, records, sensors, topics, trips, words
 from tests.frames import assert_same_rows, duckdb_connection, duckdb_rows, spark_rows
 
 CASES = [
@@ -38,6 +38,12 @@ CASES = [
     (trips.pickups_by_cluster, trips.CLUSTER_COUNTS_SQL),
     (trips.busiest_hour_clusters, trips.BUSIEST_HOUR_CLUSTERS_SQL),
     (trips.parse_trip_lines, trips.PARSED_TRIP_LINES_SQL),
+    (topics.country_counter, topics.COUNTRY_COUNTS_SQL),
+    (topics.restore_topic_archive, topics.RESTORED_POSITIONS_SQL),
+    (topics.seek_after_topic_change, topics.NEW_RECORDS_SQL),
+    (contacts.contact_history, contacts.CONTACT_HISTORY_SQL),
+    (sensors.sensor_outages, sensors.OUTAGES_SQL),
+    (sensors.repair_late_windows, sensors.REPAIRED_WINDOWS_SQL),
 ]
 
 

@@ -3,6 +3,7 @@ nearest-centre expression against a brute-force search."""
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,3 +100,42 @@ def test_clustering_report_counts_the_test_split(spark, folder):
     test_rows = plans.train_test_split(spark, folder).where(F.col("split") == "test").count()
     assert report.agg(F.sum("count")).first()[0] == test_rows
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("trip_predictions")]
+
+
+def test_cluster_counts_are_fitted_well(spark, folder):
+    from eddy.operators.kmeans import fit_cells, weighted_points
+    rows = plans.choose_cluster_count(spark, folder, (2, 5, 9)).collect()
+    points = np.array(weighted_points(plans._pickups(spark, folder)).collect(), float)
+    for k in (2, 5, 9):
+        found = sorted((r for r in rows if r["k"] == k), key=lambda r: r["cluster"])
+        centres = np.array([(r["lat"], r["lon"]) for r in found])
+        away = ((points[:, None, :2] - centres[None]) ** 2).sum(axis=2)
+        nearest = away.argmin(axis=1)
+        assert len(found) == k and sum(r["pickups"] for r in found) == points[:, 2].sum()
+        for i, r in enumerate(found):
+            held = points[nearest == i]
+            assert r["pickups"] == held[:, 2].sum()
+            assert np.abs(np.average(held[:, :2], axis=0, weights=held[:, 2]) - centres[i]).max() < 1e-3
+        best = min(fit_cells(points, k, seed)[0] for seed in range(100, 130))
+        assert sum(r["cost"] for r in found) <= 1.05 * best
+
+
+def test_few_points_are_their_own_centres(spark):
+    from eddy.operators.kmeans import fit_centres
+    points = [(1.0, 2.0), (1.0, 2.0), (3.0, 4.0), (None, 1.0), (float("nan"), 1.0), (1.0, float("inf"))]
+    pickups = spark.createDataFrame(points, "lat double, lon double")
+    assert fit_centres(pickups, [2, 5]) == {2: [(1.0, 2.0), (3.0, 4.0)], 5: [(1.0, 2.0), (3.0, 4.0)]}
+    assert fit_centres(pickups.limit(0), [3]) == {3: []}
+    close = spark.range(50).selectExpr("40 + id * 1e-9 AS lat", "1D AS lon")  # all in one grid cell
+    assert len(set(fit_centres(close, [3])[3])) == 3
+
+
+def test_retrained_model_replaces_a_worse_one(spark, folder, tmp_path):
+    rows = plans.retrain_trip_model(spark, folder, path=str(tmp_path / "model")).collect()
+    cost = {m: sum(r["test_cost"] for r in rows if r["model"] == m) for m in ("saved", "new")}
+    used = "new" if cost["new"] < cost["saved"] else "saved"
+    assert all(r["in_use"] == (r["model"] == used) for r in rows)
+    expected = [(r["lat"], r["lon"]) for r in sorted(rows, key=lambda r: r["cluster"]) if r["model"] == used]
+    assert clustering.load_centres(spark, str(tmp_path / "model")) == expected
+    n = plans._pickups(spark, folder).where("isnotnull(lat + lon)").count()
+    assert all(sum(r["train_pickups"] + r["test_pickups"] for r in rows if r["model"] == m) == n for m in cost)
