@@ -26,6 +26,8 @@ SEQUENCE_TOKENS = 2048
 # Pieces packed together in one task. A group ends with at most a few part-filled
 # sequences, so with thousands of pieces the loss is far below one in a thousand.
 GROUP_PIECES = 8192
+# Texts whose ids a task holds at a time.
+ENCODED_ROWS = 500
 
 
 def token_pieces(docs: DataFrame, tokenizer: Broadcast, end_id: int,
@@ -42,7 +44,7 @@ def token_pieces(docs: DataFrame, tokenizer: Broadcast, end_id: int,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer.value)
-        for batch in batches:
+        for batch in (b.slice(at, ENCODED_ROWS) for b in batches for at in range(0, len(b), ENCODED_ROWS)):
             rows = []
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 ids = encoder.ids(text, end_id)

@@ -21,8 +21,8 @@ from tokenizers import Tokenizer
 # Unicode white space, which the tokenizers' patterns split at.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-# Pieces remembered per worker (about 200 MB); beyond it the memory starts afresh.
-REMEMBERED_PIECES = 1_000_000
+# Pieces remembered per worker (about 50 MB); beyond it the memory starts afresh.
+REMEMBERED_PIECES = 250_000
 # Longer pieces are rare and take much room, so they are encoded each time.
 REMEMBERED_LENGTH = 64
 
