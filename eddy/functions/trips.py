@@ -19,6 +19,11 @@ def pickup_hour(dt: Column, fmt: str = PICKUP_TIME_FORMAT) -> Column:
     return F.hour(F.try_to_timestamp(dt, F.lit(fmt)))
 
 
+def pickup_hour_start(dt: Column, fmt: str = PICKUP_TIME_FORMAT) -> Column:
+    """A pickup time cut to its full hour; null when it does not fit ``fmt``."""
+    return F.date_trunc("hour", F.try_to_timestamp(dt, F.lit(fmt)))
+
+
 def decimal_or_null(text: Column) -> Column:
     """The number in ``text`` if it is a plain decimal number, else null."""
     return F.when(text.rlike(DECIMAL_PATTERN), F.regexp_replace(text, r"^\s+|\s+$", "").try_cast("double"))

@@ -193,3 +193,9 @@ SELECT line_id, lat, lon,
          AS prediction
 FROM ({PARSED_TRIP_LINES_SQL})
 """
+
+HOURLY_DEMAND_SQL = f"""
+SELECT date_trunc('hour', try_strptime(dt, '%m/%d/%Y %H:%M:%S'))::TIMESTAMP AS hour_start, prediction,
+       count(*) AS pickups
+FROM ({PARSED_TRIP_LINES_SQL}) JOIN ({SCORED_LINES_SQL}) USING (line_id) GROUP BY ALL
+"""

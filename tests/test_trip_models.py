@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 from eddy.operators import clustering
 from eddy.plans import trips as plans
+from eddy.sources.records import read_records_stream
+from eddy.sources.tables import read_table
+from eddy.streaming import trips as stream
+from eddy.streaming.batches import read_batches, run_available
+from tests.frames import assert_same_rows, duckdb_connection, duckdb_rows, spark_rows
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
@@ -139,3 +144,41 @@ def test_retrained_model_replaces_a_worse_one(spark, folder, tmp_path):
     assert clustering.load_centres(spark, str(tmp_path / "model")) == expected
     n = plans._pickups(spark, folder).where("isnotnull(lat + lon)").count()
     assert all(sum(r["train_pickups"] + r["test_pickups"] for r in rows if r["model"] == m) == n for m in cost)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_demand_stream_goes_on_where_it_stopped(spark, data_root, tmp_path, name):
+    lines = read_table(spark, f"{data_root}/{name}", "pickup_lines")
+    for part in range(3):  # each run finds new lines and reads only these
+        lines.where(F.pmod("line_id", F.lit(3)) == part).write.mode("append").parquet(str(tmp_path / "in"))
+        for query in stream.start_demand(stream.read_lines_stream(spark, str(tmp_path / "in"), 4),
+                                         plans.DEFAULT_CENTRES, str(tmp_path / "job")):
+            run_available(query)
+    expected = duckdb_rows(duckdb_connection(f"{data_root}/{name}"), plans.HOURLY_DEMAND_SQL)
+    demand = stream.read_demand(spark, str(tmp_path / "job"))
+    assert_same_rows(spark_rows(demand), expected)
+    rejects = read_batches(spark, str(tmp_path / "job" / "rejects"), stream.REJECT_SCHEMA)
+    assert rejects.count() + demand.agg(F.sum("pickups")).first()[0] == lines.count()
+
+
+def test_lines_of_a_log_count_like_others_and_changes_are_published(spark, tmp_path, monkeypatch):
+    # Made-up pickups: two in one hour, one without a readable time, one reject, one empty record.
+    values = ["9/1/2014 0:11:00,40.75,-73.99,B1", "9/1/2014 0:59:59,40.75,-73.99,B1",
+              "yesterday,40.75,-73.99,B1", "no pickup", None]
+    sent = []
+    monkeypatch.setattr(stream, "write_log", lambda records, address: sent.append(
+        (address, [(r["topic"], r["key"].decode(), r["value"].decode()) for r in records.collect()])))
+    schema = "topic string, partition int, offset bigint, key binary, value binary, ts timestamp"
+    rows = [("pickups", 0, i, str(i).encode(), v and v.encode(), None) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "log"))
+    lines = stream.lines_of_log(read_records_stream(spark, str(tmp_path / "log")))
+    for query in stream.start_demand(lines, plans.DEFAULT_CENTRES, str(tmp_path / "job"), "broker:9092"):
+        run_available(query)
+    assert {(r["hour_start"] and r["hour_start"].hour, r["prediction"], r["pickups"])
+            for r in stream.read_demand(spark, str(tmp_path / "job")).collect()} == {(0, 3, 2), (None, 3, 1)}
+    assert [address for address, _ in sent] == ["broker:9092"]
+    assert sorted(sent[0][1]) == [
+        ("pickupDemand", '{"hour_start":"2014-09-01T00:00:00.000Z","prediction":3}', "2"),
+        ("pickupDemand", '{"prediction":3}', "1")]
+    rejects = read_batches(spark, str(tmp_path / "job" / "rejects"), stream.REJECT_SCHEMA).collect()
+    assert {(r["line_id"], r["reason"]) for r in rejects} == {(3, "too_few_fields"), (4, "too_few_fields")}
