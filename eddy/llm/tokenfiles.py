@@ -100,5 +100,6 @@ def read_token_files(files: DataFrame) -> DataFrame:
                      pa.array(tokens.starts[1:] - tokens.starts[:-1]), pa.array(sums, pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return files.select("path", "first", "doc_ids").mapInArrow(
+    # The list is short, but each row stands for a large file: one task for each.
+    return files.select("path", "first", "doc_ids").repartition(max(1, files.count())).mapInArrow(
         read, "doc_id long, start long, n_tokens long, ids_crc32 long")
