@@ -171,19 +171,22 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20,
 
     Both have vec_id and embedding; a vector is never its own neighbour. Returns
     query_id, rank (from 1), vec_id and score, in double precision, ties to the smaller
-    vec_id. Null, zero and non-finite vectors take no part, nor do those of another
-    length than most. Repeated ids count once. The parts are learnt from about
-    ``sample_rows`` vectors; every vector is filed, and a query visits more parts where
-    its own hold fewer than ``count`` others.
+    vec_id. Null, zero and non-finite vectors take no part. Repeated ids count once. The
+    parts are learnt from about ``sample_rows`` vectors of the commonest length; every
+    vector is filed, and a query visits more parts where its own hold fewer than ``count``
+    others. Vectors of every other length are a part by themselves, which only queries of
+    that length visit, so these are searched exactly.
     """
     spark = vectors.sparkSession
     rows, asked = usable(vectors), usable(queries).dropDuplicates(["vec_id"])
     sampled = sample_rows + sample_rows // TRAINED_PER_KEPT
-    sample = bounded_sample(rows, sampled, "vec_id").select("embedding").toArrow().column(0)
-    lengths = np.array([len(v) for v in sample], np.int64)
-    size = int(np.bincount(lengths).argmax()) if len(lengths) else 1
-    sample = np.array([v.as_py() for v in sample if len(v) == size]).reshape(-1, size)
-    router = fit_router(sample, parts)
+    length = F.size("embedding")
+    lengths = [n for n, _ in sorted(rows.groupBy(length).count().collect(), key=lambda r: (-r[1], r[0]))]
+    size, others = (lengths[0], lengths[1:]) if lengths else (1, [])
+    fits = length == size
+    sample = bounded_sample(rows.where(fits), sampled, "vec_id").select("embedding").toArrow().column(0)
+    router = fit_router(np.array(sample.to_pylist(), float).reshape(-1, size), parts)
+    learnt = router.second.shape[1]
     shared = spark.sparkContext.broadcast(router)
 
     @F.arrow_udf("array<int>")
@@ -194,9 +197,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20,
         chances = part_chances(shared.value, _matrix(pa.chunked_array([embeddings])))
         return pa.array(list(np.argsort(-chances, axis=1, kind="stable").astype(np.int32)))
 
-    fits = F.size("embedding") == size
-    filed = stored(rows.where(fits).withColumn("part", ranked_parts("embedding")[0]), "filed-vectors")
-    sizes = np.zeros(router.second.shape[1], np.int64)
+    def with_own_part(vectors: DataFrame) -> DataFrame:
+        """The vectors of other lengths; their parts follow the learnt ones."""
+        place = F.array_position(F.array(*map(F.lit, others)), length)
+        return vectors.where(place > 0).withColumn("part", (place + (learnt - 1)).cast("int"))
+
+    filed = rows.where(fits).withColumn("part", ranked_parts("embedding")[0])
+    filed = stored(filed.unionByName(with_own_part(rows)) if others else filed, "filed-vectors")
+    sizes = np.zeros(learnt + len(others), np.int64)
     for part, n in filed.groupBy("part").count().collect():
         sizes[part] = n
     held = F.array(*[F.lit(int(n)) for n in sizes])
@@ -205,10 +213,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20,
     routed = asked.where(fits).withColumn("parts", ranked_parts("embedding"))
     before = F.transform("parts", lambda p, i: F.aggregate(
         F.slice("parts", 1, i), F.lit(0).cast("long"), lambda n, q: n + F.get(held, q)))
-    visited = stored(routed.withColumn("before", before).select(
-        F.col("vec_id").alias("query_id"), "embedding",
-        F.explode(F.filter("parts", lambda p, i: (i < router.visits) | (
-            F.get("before", i) <= count))).alias("part")), "routed-queries")
+    visited = routed.withColumn("before", before).select("vec_id", "embedding", F.explode(F.filter(
+        "parts", lambda p, i: (i < router.visits) | (F.get("before", i) <= count))).alias("part"))
+    visited = stored((visited.unionByName(with_own_part(asked)) if others else visited)
+                     .withColumnRenamed("vec_id", "query_id"), "routed-queries")
     asking = np.zeros(len(sizes), np.int64)
     for part, n in visited.groupBy("part").count().collect():
         asking[part] = n
