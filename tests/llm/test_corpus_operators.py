@@ -253,6 +253,17 @@ def test_large_buckets_lose_no_link(spark):
     assert [r["component_id"] for r in found.select("component_id").distinct().collect()] == [0]
 
 
+def test_many_copies_and_ids_with_several_texts_keep_their_links(spark):
+    texts = {c: " ".join(f"{c}{k}" for k in range(30)) for c in "abcdef"}
+    rows = [(i, texts["a"]) for i in range(100, 2600)]  # one class holds nearly all rows
+    rows += [(50, texts["b"]), (2600, texts["b"]), (2600, texts["a"]),  # an id that joins two classes
+             (7, texts["c"]), (8, texts["c"]), (8, texts["d"]), (9, texts["d"]), (3000, texts["e"]), (3001, "")]
+    found = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    expected = {7: 7, 8: 7, 9: 7, 3000: 3000, 3001: 3001}
+    assert all(r["component_id"] == expected.get(r["doc_id"], 50) for r in found)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (None, 3)]
     found = {r["node"]: r["component"] for r in connected_components(
@@ -320,6 +331,21 @@ def test_neighbours_match_brute_force(spark):
     assert neighbours.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_vectors_of_each_length_are_searched(spark):
+    rand = np.random.default_rng(5)
+    points = [rand.normal(size=16 if i % 3 else (8, 5)[i % 2]) for i in range(600)]
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)] + [(601, [1.0, 2.0])],
+                                    "vec_id long, embedding array<double>")
+    asked = vectors.where("vec_id % 50 = 0 or vec_id = 601").unionByName(
+        spark.createDataFrame([(700, [1.0, 2.0, 3.0])], vectors.schema))  # the only one of its length
+    near = {(r["query_id"], r["rank"]): r["vec_id"] for r in neighbours.nearest(vectors, asked, 5).collect()}
+    assert len(near) == 5 * 12
+    for q in range(0, 600, 50):
+        same = [i for i in range(600) if i != q and len(points[i]) == len(points[q])]
+        best = sorted(same, key=lambda i: -(points[i] @ points[q]))[:5]
+        assert [near[q, k] for k in range(1, 6)] == best
+
+
 def test_searched_parts_suffice_for_vectors_new_to_the_router():
     rand = np.random.default_rng(4)
     centres = rand.normal(size=(40, 128))
