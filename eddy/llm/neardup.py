@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eddy.llm.components import connected_components
+from eddy.llm.components import connected_components, join_groups
 from eddy.llm.words import mix, word_hashes
 from eddy.session import stored
 
@@ -265,23 +265,10 @@ def _unlinked_pairs(shared: DataFrame, trees: DataFrame) -> DataFrame:
     return resident.unionByName(visiting)
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join of ``rows`` with ``groups``, a stored table of one row per key and its ``size``.
-
-    Groups that hold more than a thousandth of all rows, fewer than a thousand, are
-    broadcast, so their rows stay where they are; the shuffle meets only small groups.
-    """
-    total = groups.agg(F.sum("size")).first()[0] or 0
-    large = F.col("size") * 1000 > total
-    hot = F.broadcast(groups.where(large))
-    rest = rows.join(hot.select(*keys), keys, "left_anti").join(groups.where(~large), keys)
-    return rows.join(hot, keys).unionByName(rest)
-
-
-def _attach(members: DataFrame, links: DataFrame) -> DataFrame:
+def _attach(members: DataFrame, links: DataFrame, rows: int) -> DataFrame:
     """doc_id and component of every member, from the links between classes.
 
-    ``members`` has doc_id and node, the smallest id of its class. Copies take no part in
+    ``members`` has doc_id and node, the smallest id of its class, in at most ``rows`` rows. Copies take no part in
     the search for components; only an id with several texts links their classes.
     """
     several = members.groupBy("doc_id").agg(F.min("node").alias("least"), F.max("node").alias("most")) \
@@ -290,7 +277,7 @@ def _attach(members: DataFrame, links: DataFrame) -> DataFrame:
     components = connected_components(links.union(across))
     classes = stored(members.groupBy("node").agg(F.count("*").alias("size")).join(
         components, "node", "left").withColumn("component", F.coalesce("component", "node")), "class-components")
-    return join_groups(members, classes, ["node"]).select("doc_id", "component").distinct()
+    return join_groups(members, classes, ["node"], rows).select("doc_id", "component").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -304,10 +291,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     all_sketches = stored(sketches(docs), "sketches")
     filled = all_sketches.where("doc_id is not null and n_shingles > 0")
+    count = filled.count()
     # Equal sets need no comparison: each class is represented by its smallest id.
     classes = stored(filled.groupBy("low", "high").agg(
         F.min("doc_id").alias("node"), F.count("*").alias("size")), "classes")
-    members = stored(join_groups(filled.select("doc_id", "low", "high"), classes, ["low", "high"])
+    members = stored(join_groups(filled.select("doc_id", "low", "high"), classes, ["low", "high"], count)
                      .select("doc_id", "node").distinct(), "class-members")
 
     kept = filled.join(classes.withColumn("doc_id", F.col("node")), ["low", "high", "doc_id"])
@@ -330,7 +318,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = links.union(stored(confirm(stored(rest, "candidates"), docs), "confirmed"))
 
     found = F.coalesce("component", "doc_id")
-    return all_sketches.select("doc_id", "n_shingles").join(_attach(members, links), "doc_id", "left").select(
+    return all_sketches.select("doc_id", "n_shingles").join(_attach(members, links, count), "doc_id", "left").select(
         "doc_id", "n_shingles", found.alias("component_id"),
         F.coalesce(F.col("doc_id") == found, F.lit(True)).alias("kept"))
 
