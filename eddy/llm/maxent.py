@@ -1,12 +1,14 @@
 """Score texts with a hashed maximum-entropy language model.
 
-The chance of a word is that of its class given the words before, times that of the word
-within its class. Classes are word endings. A softmax over them has hashed features: the
-word before, the word two before, the last two endings, and the endings one and three
-before. Their table has a row for every word seen often enough to learn from, so it grows
-with the corpus. It is trained by gradient steps on all training texts, each task on its
-share, and the tasks' weights are averaged between passes. Within a class, words have their
-smoothed corpus frequency, so the counts cover every word of every training text.
+The chance of a word is that of its class given the words before, times that of its group
+within the class given the words before, times that of the word within its group. Classes
+are word endings, and the words of a class are dealt into groups by their hash. Both choices
+start from corpus frequencies, which a softmax with hashed features changes: the word before,
+the word two before, the last two endings, and the endings one and three before. The weights
+have a row for every word seen often enough to learn from, so they grow with the corpus.
+They are trained by gradient steps on all training texts, each task on its share, and the
+tasks' weights are averaged between passes. Within a group, words have their smoothed corpus
+frequency, so the counts cover every word of every training text.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from eddy.llm.words import mix, word_hashes
 from eddy.session import stored
 
 CLASSES = 64
+GROUPS = 16  # of the words of a class
+GROUP_FEATURES = 2  # groups depend on the two words before, not on endings
 ENDINGS = 4096  # word endings are told apart by as many hash values
 ENDING_BYTES = 2
 # Hashed features have a row for each word with so many occurrences, and never fewer than this.
@@ -40,16 +44,24 @@ COMMON_WORDS = 500_000
 # Tokens counted together before they are sent on.
 COUNTED_TOKENS = 4_000_000
 
+
 _END = np.uint64(1)
 _SEEDS = np.arange(1, 5, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
+class Level(NamedTuple):
+    """One of the choices behind a word: its class, or its group within the class."""
+
+    weights: np.ndarray  # feature rows by choices
+    frequencies: np.ndarray  # natural log, for each earlier choice
+
+
 class LanguageModel(NamedTuple):
     """What the tasks need: classes of endings, weights, totals and common words."""
 
     classes: np.ndarray  # by ending; the end of a text comes last
-    weights: np.ndarray  # feature rows by classes, then the bias
-    totals: np.ndarray  # log10 of the smoothed number of tokens, by class
+    levels: list[Level]
+    totals: np.ndarray  # log10 of the smoothed number of tokens, by class and group
     words: np.ndarray  # hashes of common words, rising
     counts: np.ndarray  # log10 of their smoothed counts
 
@@ -73,8 +85,16 @@ def token_groups(texts: pa.Array) -> Iterator[TokenGroup]:
                          offsets + np.arange(len(offsets)))
 
 
-def features(group: TokenGroup, rows: int) -> np.ndarray:
-    """Which of ``rows`` feature rows each token has, from the tokens before it in its text."""
+class Choice(NamedTuple):
+    """What was chosen for each token at one level, and what the choice may depend on."""
+
+    rows: np.ndarray  # of the weights, one column for each feature
+    earlier: np.ndarray
+    chosen: np.ndarray
+
+
+def features(group: TokenGroup) -> np.ndarray:
+    """Hashed features of each token, from the tokens before it in its text."""
     place = np.arange(len(group.words)) - np.repeat(group.offsets[:-1], np.diff(group.offsets))
 
     def before(values: np.ndarray, steps: int) -> np.ndarray:
@@ -87,34 +107,57 @@ def features(group: TokenGroup, rows: int) -> np.ndarray:
     one, two, three = (before(endings, k) for k in (1, 2, 3))
     found = np.stack([before(group.words, 1), before(group.words, 2),
                       one * np.uint64(8192) + two, one * np.uint64(8192) + three], axis=1)
-    return (mix(found + _SEEDS) % np.uint64(rows)).astype(np.int64)
+    return mix(found + _SEEDS)
 
 
-def _log_classes(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Natural log probability of every class, for each row of features."""
-    scores = weights[-1] + weights.take(rows[:, 0], axis=0)
-    for column in range(1, rows.shape[1]):
-        scores += weights.take(rows[:, column], axis=0)
+def choices(group: TokenGroup, classes: np.ndarray, rows: int) -> list[Choice]:
+    """The class of every token, then its group, with their features among ``rows`` rows."""
+    found, of_class = features(group), classes[group.endings]
+    within = mix(found[:, :GROUP_FEATURES] + of_class.astype(np.uint64)[:, None])
+    return [Choice((found % np.uint64(rows)).astype(np.int64), np.zeros_like(of_class), of_class),
+            Choice((within % np.uint64(rows)).astype(np.int64), of_class,
+                   (group.words % np.uint64(GROUPS)).astype(np.int64))]
+
+
+def steps(choice: Choice) -> Iterator[Choice]:
+    """The choices of consecutive runs of tokens."""
+    for at in range(0, len(choice.rows), STEP_TOKENS):
+        yield Choice(*(part[at:at + STEP_TOKENS] for part in choice))
+
+
+def _scores(level: Level, choice: Choice) -> np.ndarray:
+    """Natural log of every possible choice's chance up to a constant; the largest is 0."""
+    scores = level.frequencies.take(choice.earlier, axis=0)
+    for column in range(choice.rows.shape[1]):
+        scores += level.weights.take(choice.rows[:, column], axis=0)
     scores -= scores.max(axis=1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
     return scores
 
 
-def learn(weights: np.ndarray, squares: np.ndarray, seen: np.ndarray, rows: np.ndarray,
-          classes: np.ndarray) -> None:
+def log_chances(level: Level, choice: Choice) -> np.ndarray:
+    """Log10 of the chance of what was chosen, token by token."""
+    def chances(part: Choice) -> np.ndarray:
+        scores = _scores(level, part)
+        return scores[np.arange(len(scores)), part.chosen] - np.log(np.exp(scores).sum(axis=1))
+
+    return np.concatenate([chances(part) for part in steps(choice)]).astype(float) / np.log(10)
+
+
+def learn(level: Level, squares: np.ndarray, seen: np.ndarray, choice: Choice) -> None:
     """One gradient step on a run of tokens, with a step length for every feature row."""
-    slope = np.exp(_log_classes(weights, rows))
-    slope[np.arange(len(rows)), classes] -= 1
+    slope = np.exp(_scores(level, choice))
+    slope /= slope.sum(axis=1, keepdims=True)
+    slope[np.arange(len(slope)), choice.chosen] -= 1
     # Sorting row and place as one number is faster than a stable argsort.
+    rows = choice.rows
     sorted_rows, order = np.divmod(np.sort(rows.ravel() * rows.size + np.arange(rows.size)), rows.size)
     begins = np.concatenate(([0], np.flatnonzero(sorted_rows[1:] != sorted_rows[:-1]) + 1))
     sums = np.add.reduceat(slope.take(order // rows.shape[1], axis=0), begins, axis=0)
-    touched = np.append(sorted_rows[begins], len(weights) - 1)  # the last row is the bias
-    sums = np.vstack([sums, slope.sum(axis=0)])
+    touched = sorted_rows[begins]
     squares[touched] += np.einsum("ij,ij->i", sums, sums)
     sums *= (LEARNING_RATE / np.sqrt(squares[touched] + 10.0))[:, None]
-    weights[touched] -= sums
-    seen[touched] += np.append(np.diff(begins, append=len(order)), len(rows))
+    level.weights[touched] -= sums
+    seen[touched] += np.diff(begins, append=len(order))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -139,10 +182,11 @@ def count_words(texts: DataFrame) -> DataFrame:
         .groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
 
 
-def train(texts: DataFrame, classes: np.ndarray, frequencies: np.ndarray, rows: int) -> np.ndarray:
-    """Learn the class weights of ``rows`` features from all ``texts``, pass by pass.
+def train(texts: DataFrame, classes: np.ndarray, frequencies: list[np.ndarray], rows: int) -> list[Level]:
+    """Learn the weights of ``rows`` features for every level from all ``texts``, pass by pass.
 
-    The bias starts at the classes' logarithmic ``frequencies``, the other weights at 0.
+    All weights start at 0, where each choice has its corpus frequency (natural logs in
+    ``frequencies``, by level).
 
     In a pass every task starts from the shared weights and takes gradient steps over its
     share; rows are then averaged by how often each task saw them, range by range in
@@ -150,56 +194,60 @@ def train(texts: DataFrame, classes: np.ndarray, frequencies: np.ndarray, rows:
     grows with the rows alone.
     """
     spark = texts.sparkSession
-    weights = np.zeros((rows + 1, len(frequencies)), np.float32)
-    weights[-1] = np.log(frequencies)
-    schema = "first long, places binary, seen binary, weights binary"
-    names = ["first", "places", "seen", "weights"]
+    levels = [Level(np.zeros((rows, known.shape[1]), np.float32), known.astype(np.float32))
+              for known in frequencies]
+    schema = "level int, first long, places binary, seen binary, weights binary"
+    sent = pa.schema([("level", pa.int32()), ("first", pa.int64()),
+                      *((name, pa.binary()) for name in ("places", "seen", "weights"))])
     begin = 0.0
     for share in PASSES:
-        shared = spark.sparkContext.broadcast((weights, classes))
+        shared = spark.sparkContext.broadcast((levels, classes))
 
         def descend(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            own, by_ending = shared.value[0].copy(), shared.value[1]
-            squares, seen = np.zeros(len(own), np.float32), np.zeros(len(own))
+            known, by_ending = shared.value
+            own = [Level(level.weights.copy(), level.frequencies) for level in known]
+            squares = [np.zeros(rows, np.float32) for _ in own]
+            seen = [np.zeros(rows) for _ in own]
             for batch in batches:
                 for group in token_groups(batch.column(0)):
-                    found, targets = features(group, len(own) - 1), by_ending[group.endings]
-                    for at in range(0, len(found), STEP_TOKENS):
-                        learn(own, squares, seen, found[at:at + STEP_TOKENS],
-                              targets[at:at + STEP_TOKENS])
-            for first in range(0, len(own), RANGE_ROWS):
-                places = np.flatnonzero(seen[first:first + RANGE_ROWS])
-                if len(places):
-                    yield pa.RecordBatch.from_pylist([{
-                        "first": first, "places": places.tobytes(),
-                        "seen": seen[first + places].tobytes(),
-                        "weights": own[first + places].tobytes()}], pa.schema(
-                        [("first", pa.int64()), *((name, pa.binary()) for name in names[1:])]))
+                    for number, choice in enumerate(choices(group, by_ending, rows)):
+                        for part in steps(choice):
+                            learn(own[number], squares[number], seen[number], part)
+            for number, level in enumerate(own):
+                for first in range(0, rows, RANGE_ROWS):
+                    places = np.flatnonzero(seen[number][first:first + RANGE_ROWS])
+                    if len(places):
+                        yield pa.RecordBatch.from_pylist([{
+                            "level": number, "first": first, "places": places.tobytes(),
+                            "seen": seen[number][first + places].tobytes(),
+                            "weights": level.weights[first + places].tobytes()}], sent)
 
         def average(parts: pa.Table) -> pa.Table:
-            total, seen = np.zeros((RANGE_ROWS, len(frequencies))), np.zeros(RANGE_ROWS)
+            total, seen = 0.0, np.zeros(RANGE_ROWS)
             for part in parts.to_pylist():
                 places, n = np.frombuffer(part["places"], np.int64), np.frombuffer(part["seen"])
-                own = np.frombuffer(part["weights"], np.float32).reshape(len(places), -1)
-                total[places] += own * n[:, None]
+                own = np.zeros((RANGE_ROWS, len(part["weights"]) // (4 * len(places))))
+                own[places] = np.frombuffer(part["weights"], np.float32).reshape(len(places), -1) * n[:, None]
+                total = total + own
                 seen[places] += n
             places = np.flatnonzero(seen)
             means = (total[places] / seen[places, None]).astype(np.float32)
-            return pa.table([parts.column("first")[:1], pa.array([places.tobytes()]),
-                             pa.array([seen[places].tobytes()]), pa.array([means.tobytes()])], names)
+            return pa.Table.from_pylist([{
+                "level": parts["level"][0].as_py(), "first": parts["first"][0].as_py(),
+                "places": places.tobytes(), "seen": seen[places].tobytes(), "weights": means.tobytes()}], sent)
 
         place = uniform(23, "text")
         part = texts.where((place >= begin) & (place < begin + share)).select("text")
         learnt = part.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(descend, schema)
-        means = stored(learnt.groupBy("first").applyInArrow(average, schema), "class-weights")
-        weights = weights.copy()
-        for row in means.select("first", "places", "weights").toLocalIterator():
+        means = stored(learnt.groupBy("level", "first").applyInArrow(average, schema), "class-weights")
+        levels = [Level(level.weights.copy(), level.frequencies) for level in levels]
+        for row in means.select("level", "first", "places", "weights").toLocalIterator():
             places = np.frombuffer(row["places"], np.int64)
-            weights[row["first"] + places] = np.frombuffer(row["weights"], np.float32).reshape(
-                len(places), -1)
+            levels[row["level"]].weights[row["first"] + places] = np.frombuffer(
+                row["weights"], np.float32).reshape(len(places), -1)
         shared.unpersist()
         begin += share
-    return weights
+    return levels
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -212,20 +260,25 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     training = training.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     counts = stored(count_words(training), "word-counts")
-    by_ending = counts.groupBy("ending").agg(
+    # At most one row for each ending and group.
+    by_ending = counts.groupBy("ending", F.pmod("word", F.lit(GROUPS))).agg(
         F.sum("n"), F.count("*"), F.count_if(F.col("n") >= LEARNABLE_COUNT)).collect()
-    tokens, distinct = np.zeros(ENDINGS + 1), np.zeros(ENDINGS + 1)
-    for ending, n, v, _ in by_ending:
-        tokens[ending], distinct[ending] = n, v
+    grouped, distinct = np.zeros((ENDINGS + 1, GROUPS)), np.zeros((ENDINGS + 1, GROUPS))
+    for ending, group, n, v, _ in by_ending:
+        grouped[ending, group], distinct[ending, group] = n, v
+    tokens = grouped.sum(axis=1)
     feature_rows = max(LEAST_ROWS, sum(learnable for *_, learnable in by_ending))
     # The most frequent endings are classes of their own, the others share the rest.
     classes = np.arange(ENDINGS + 1) % (CLASSES // 8)
     own = CLASSES - CLASSES // 8 - 1
     classes[np.argsort(-tokens[:-1], kind="stable")[:own]] = np.arange(own) + CLASSES // 8
     classes[-1] = CLASSES - 1
-    frequencies = np.bincount(classes, tokens, CLASSES) + 0.5
-    totals = np.log10(np.bincount(classes, tokens, CLASSES)
-                      + 0.5 * (np.bincount(classes, distinct, CLASSES) + 1))
+    n_tokens, n_words = np.zeros((CLASSES, GROUPS)), np.zeros((CLASSES, GROUPS))
+    np.add.at(n_tokens, classes, grouped)
+    np.add.at(n_words, classes, distinct)
+    frequencies = [np.log(n / n.sum(axis=1, keepdims=True))
+                   for n in (n_tokens.sum(axis=1)[None] + 0.5, n_tokens + 0.5)]
+    totals = np.log10(n_tokens + 0.5 * (n_words + 1))
 
     # Common words are those with a count that at most COMMON_WORDS words reach.
     levels = counts.groupBy("n").count().orderBy(F.desc("n")).limit(COMMON_WORDS).toPandas()
@@ -235,7 +288,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     words = common.column("word").to_numpy().view(np.uint64)
     order = np.argsort(words)
     model = docs.sparkSession.sparkContext.broadcast(LanguageModel(
-        classes, train(training, classes, frequencies / frequencies.sum(), feature_rows), totals,
+        classes, train(training, classes, frequencies, feature_rows), totals,
         words[order],
         np.log10(common.column("n").to_numpy()[order] + 0.5)))
 
@@ -243,13 +296,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         known = model.value
         for batch in batches:
             for group in token_groups(batch.column("text")):
-                rows = features(group, len(known.weights) - 1)
-                targets = known.classes[group.endings]
-                likely = np.concatenate([
-                    _log_classes(known.weights, rows[at:at + STEP_TOKENS])[
-                        np.arange(len(rows[at:at + STEP_TOKENS])), targets[at:at + STEP_TOKENS]]
-                    for at in range(0, len(rows), STEP_TOKENS)]).astype(float)
-                likely = likely / np.log(10) - known.totals[targets]
+                chosen = choices(group, known.classes, feature_rows)
+                likely = sum(map(log_chances, known.levels, chosen))
+                likely -= known.totals[chosen[1].earlier, chosen[1].chosen]
                 at = np.searchsorted(known.words, group.words)
                 at[at == len(known.words)] = 0
                 found = known.words[at] == group.words if len(known.words) else at > 0
@@ -264,11 +313,11 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                      pa.array(np.add.reduceat(found.astype(np.int64), begins)),
                      pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(
                          group.words[~found].view(np.int64)))],
-                    ["doc_id", "n_tokens", "in_class", "counted", "common", "rare"])
+                    ["doc_id", "n_tokens", "in_group", "counted", "common", "rare"])
 
     scored = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                                 F.col("text").cast("string").alias("text")).mapInArrow(
-        score, "doc_id long, n_tokens long, in_class double, counted double, common long, "
+        score, "doc_id long, n_tokens long, in_group double, counted double, common long, "
                "rare array<long>").withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = scored.select("row", F.explode("rare").alias("word")).join(
         counts.select("word", "n"), "word", "left").groupBy("row").agg(
@@ -280,4 +329,4 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         "doc_id", "n_tokens", (F.col("common") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(int(n)).cast("long").alias("train_tokens"),
         (counted - F.col("n_tokens") * float(np.log10(n + 0.5 * (v + 1)))).alias("base_score"),
-        (counted + F.col("in_class")).alias("score"))
+        (counted + F.col("in_group")).alias("score"))

@@ -309,6 +309,15 @@ def test_language_model_tells_frequent_endings_apart(spark):
     assert found > -0.05
 
 
+def test_language_model_tells_words_of_a_class_apart(spark):
+    # Made-up words that all end alike follow each other in one fixed order.
+    words = [f"{a}{b}ing" for a in "bcdfgh" for b in "aeiou"]
+    texts = spark.createDataFrame([(i, " ".join(words * 20)) for i in range(100)], "doc_id long, text string")
+    found = maxent.score_texts(texts, texts).agg(
+        (F.sum("score") - F.sum("base_score")) / F.sum("n_tokens")).first()[0]
+    assert found > 0.9  # log10(30) = 1.48 is to be learnt; words of one group stay alike
+
+
 def test_neighbours_match_brute_force(spark):
     rand = np.random.default_rng(4)
     centres = rand.normal(size=(8, 16)) * 2
