@@ -44,6 +44,8 @@ COMMON_WORDS = 500_000
 # Tokens counted together before they are sent on.
 COUNTED_TOKENS = 4_000_000
 
+# Runs of equal feature rows in a step are added place by place up to this length.
+SHORT_RUN = 8
 
 _END = np.uint64(1)
 _SEEDS = np.arange(1, 5, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -143,6 +145,26 @@ def log_chances(level: Level, choice: Choice) -> np.ndarray:
     return np.concatenate([chances(part) for part in steps(choice)]).astype(float) / np.log(10)
 
 
+def add_runs(values: np.ndarray, order: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Sums of ``values[order]`` over the runs that start at ``begins``.
+
+    Most runs are short. These are added place by place for all runs at once, which is
+    several times faster than ``np.add.reduceat``; that adds what longer runs have left.
+    """
+    lengths = np.diff(begins, append=len(order))
+    sums = values.take(order[begins], axis=0)
+    for place in range(1, SHORT_RUN):
+        longer = np.flatnonzero(lengths > place)
+        sums[longer] += values.take(order[begins[longer] + place], axis=0)
+    longer = np.flatnonzero(lengths > SHORT_RUN)
+    if len(longer):
+        left = lengths[longer] - SHORT_RUN
+        starts = np.cumsum(left) - left
+        places = np.arange(left.sum()) + np.repeat(begins[longer] + SHORT_RUN - starts, left)
+        sums[longer] += np.add.reduceat(values.take(order[places], axis=0), starts, axis=0)
+    return sums
+
+
 def learn(level: Level, squares: np.ndarray, seen: np.ndarray, choice: Choice) -> None:
     """One gradient step on a run of tokens, with a step length for every feature row."""
     slope = np.exp(_scores(level, choice))
@@ -152,7 +174,7 @@ def learn(level: Level, squares: np.ndarray, seen: np.ndarray, choice: Choice) -
     rows = choice.rows
     sorted_rows, order = np.divmod(np.sort(rows.ravel() * rows.size + np.arange(rows.size)), rows.size)
     begins = np.concatenate(([0], np.flatnonzero(sorted_rows[1:] != sorted_rows[:-1]) + 1))
-    sums = np.add.reduceat(slope.take(order // rows.shape[1], axis=0), begins, axis=0)
+    sums = add_runs(slope, order // rows.shape[1], begins)
     touched = sorted_rows[begins]
     squares[touched] += np.einsum("ij,ij->i", sums, sums)
     sums *= (LEARNING_RATE / np.sqrt(squares[touched] + 10.0))[:, None]

@@ -318,6 +318,17 @@ def test_language_model_tells_words_of_a_class_apart(spark):
     assert found > 0.9  # log10(30) = 1.48 is to be learnt; words of one group stay alike
 
 
+def test_sums_of_runs_match_plain_sums():
+    rand = np.random.default_rng(8)
+    lengths = np.array([1, 8, 9, 1, 30, 2, 7, 500])
+    values, order = rand.normal(size=(100, 3)), rand.integers(0, 100, lengths.sum())
+    begins = np.cumsum(lengths) - lengths
+    for until in (1, 3, 8):  # with and without long runs at the end
+        used = order[:lengths[:until].sum()]
+        expected = [values[run].sum(axis=0) for run in np.split(used, begins[1:until])]
+        assert np.allclose(maxent.add_runs(values, used, begins[:until]), expected)
+
+
 def test_neighbours_match_brute_force(spark):
     rand = np.random.default_rng(4)
     centres = rand.normal(size=(8, 16)) * 2
