@@ -18,6 +18,11 @@ from eddy.sources.tables import read_table
 # Below this no language stands out from the others, and the text is taken for noise.
 LEAST_LANGUAGE_SCORE = 0.3
 TOXIC_SCORE = 0.5
+# A training sequence mixes no more pieces than this, and its attention cost (the sum of squared
+# piece lengths) stays below that of 2,048 tokens in one piece, so that steps take like time.
+# A piece that costs more by itself gets a sequence of its own.
+SEQUENCE_PIECES = 64
+SEQUENCE_ATTENTION = 3_500_000.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,7 +54,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Encode the documents and place their tokens in training sequences."""
     pieces = packing.token_pieces(docs, share_tokenizer(spark, "word_bpe_49k.json"), end_id=0,
                                   with_ids=True)
-    return packing.pack(pieces)
+    return packing.pack(pieces, max_pieces=SEQUENCE_PIECES, max_attention=SEQUENCE_ATTENTION)
 
 
 STAGES = [

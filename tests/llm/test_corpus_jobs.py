@@ -146,3 +146,14 @@ def test_pipeline_ends_with_gapless_sequences(spark, folder):
         assert r["offset"] == ends.get(r["sequence_id"], 0) and len(r["ids"]) == r["length"]
         ends[r["sequence_id"]] = r["offset"] + r["length"]
     assert ends and max(ends.values()) <= 2048
+
+
+def test_sequences_mix_a_bounded_number_of_pieces_and_cost(spark, folder):
+    texts = ["stone"] * 300 + ["stone " * n for n in (1_000, 1_900, 1_950, 2_500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = corpus_pipeline.pack_sequences(spark, docs, folder).groupBy("sequence_id").agg(
+        F.count("*").alias("pieces"), F.sum(F.col("length") ** 2).alias("cost"), F.sum("length").alias("n")).collect()
+    assert max(r["pieces"] for r in found) == corpus_pipeline.SEQUENCE_PIECES
+    alone = [r for r in found if r["cost"] > corpus_pipeline.SEQUENCE_ATTENTION]
+    assert len(alone) >= 3 and all(r["pieces"] == 1 for r in alone)
+    assert sum(r["pieces"] for r in found) == 305 and max(r["n"] for r in found) <= 2048
