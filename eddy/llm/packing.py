@@ -26,6 +26,9 @@ SEQUENCE_TOKENS = 2048
 # Pieces packed together in one task. A group ends with at most a few part-filled
 # sequences, so with thousands of pieces the loss is far below one in a thousand.
 GROUP_PIECES = 8192
+# Groups that one task packs, one after the other. Their rows are small, so tasks sized by
+# bytes would get hundreds.
+TASK_GROUPS = 8
 # Texts whose ids a task holds at a time.
 ENCODED_ROWS = 500
 
@@ -121,6 +124,7 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS,
                              "offset": offsets})
 
     group = F.pmod(F.xxhash64("_row"), F.lit(groups)).alias("_group")
-    places = pieces.select("_row", "length", group).groupBy("_group").applyInPandas(
+    places = pieces.select("_row", "length", group).repartition(
+        -(-groups // TASK_GROUPS), "_group").groupBy("_group").applyInPandas(
         place, "_row long, sequence_id long, offset long")
     return pieces.join(places, "_row").drop("_row")
