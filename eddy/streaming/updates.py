@@ -15,12 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eddy.session import shuffle_partitions
 from eddy.streaming.batches import BATCH_COLUMN, read_batches, write_batch
 
 
 def start_updates(aggregated: DataFrame, output: str, checkpoint: str,
-                  available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
-    """Run a streaming aggregation in update mode, writing each batch's updated rows."""
+                  available_now: bool = True, query_name: str | None = None,
+                  partitions: int | None = None) -> StreamingQuery:
+    """Run a streaming aggregation in update mode, writing each batch's updated rows.
+
+    Every batch saves the state of each partition, changed or not. Where batches are small
+    and many, few ``partitions`` (by default the session's shuffle partitions) save most of
+    their time.
+    """
     writer = (aggregated.writeStream.outputMode("update")
               .foreachBatch(lambda batch, batch_id: write_batch(batch, output, batch_id))
               .option("checkpointLocation", checkpoint))
@@ -28,7 +35,8 @@ def start_updates(aggregated: DataFrame, output: str, checkpoint: str,
         writer = writer.queryName(query_name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with shuffle_partitions(aggregated.sparkSession, partitions):
+        return writer.start()
 
 
 def current_values(spark: SparkSession, output: str, schema: str, key: Sequence[str]) -> DataFrame:

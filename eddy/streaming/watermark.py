@@ -22,15 +22,19 @@ _WINDOW = ["sensor_id", "window_start"]
 
 def start_watermarked_average(readings: DataFrame, output: str, checkpoint: str,
                               size_ms: int = WINDOW_MS, delay_ms: int = DELAY_MS,
-                              available_now: bool = True) -> StreamingQuery:
-    """Average a stream of readings per sensor and window, late ones dropped by Spark."""
+                              available_now: bool = True, partitions: int | None = None) -> StreamingQuery:
+    """Average a stream of readings per sensor and window, late ones dropped by Spark.
+
+    The open windows are kept in ``partitions`` parts, by default the session's shuffle partitions.
+    """
     timed = finite_readings(readings).select(
         "sensor_id", F.timestamp_millis("ts_ms").alias("at"), floored_celsius(F.col("temperature")).alias("c"))
     averages = timed.withWatermark("at", f"{delay_ms} milliseconds").groupBy(
         "sensor_id", F.window("at", f"{size_ms} milliseconds")).agg(
         F.avg("c").alias("avg_celsius"), F.count(F.lit(1)).alias("readings"))
     return start_updates(averages.select("sensor_id", F.col("window.start").alias("window_start"),
-                                         "avg_celsius", "readings"), output, checkpoint, available_now)
+                                         "avg_celsius", "readings"), output, checkpoint, available_now,
+                         partitions=partitions)
 
 
 def read_watermarked_averages(spark: SparkSession, output: str) -> DataFrame:
