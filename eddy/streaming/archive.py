@@ -9,19 +9,23 @@ delivery, and consumption in bounded batches.
   are stored, so a batch is visible whole or not at all. The archive numbers its own
   batches after the last one with positions and knows the records it holds, so a
   repeated batch, a lost checkpoint or a new reader neither loses nor repeats any.
-* Bounded batches: the source is limited per trigger (``maxOffsetsPerTrigger``
-  on a live log, ``maxFilesPerTrigger`` on archived files), so progress is
-  saved at least every that many records.
+* Bounded intervals: a micro-batch is cut into intervals of at most so many records, in
+  log order. A task consumes one interval and stores it with its progress in one step. A
+  batch that runs again after a failure goes on with the intervals that are not stored.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eddy.functions.records import audit_line, utf8_text
 from eddy.operators.offsets import next_offsets
+from eddy.operators.scan import ordered_scan
+from eddy.session import stored
 from eddy.sources.records import RECORD_ID, RECORD_SCHEMA, distinct_records, topics_filter
 from eddy.streaming.batches import batch_path, last_batch_id, read_batches, write_batch
 from eddy.streaming.delivered import first_deliveries
@@ -84,30 +88,65 @@ def stored_positions(spark: SparkSession, archive: str) -> DataFrame:
         "topic", "partition").agg(F.max("next_offset").alias("next_offset"))
 
 
-def start_bounded_consumer(records: DataFrame, folder: str,
+PROGRESS_INTERVAL = 1_000
+CONSUMED_SCHEMA = T.StructType([*RECORD_SCHEMA.fields, T.StructField("interval", T.LongType())])
+INTERVALS_SCHEMA = "next_interval bigint"
+
+
+def _not_stored(numbered: DataFrame, path: str) -> DataFrame:
+    """The records of intervals that an earlier attempt of the batch has not stored in ``path``."""
+    try:
+        done = numbered.sparkSession.read.schema(CONSUMED_SCHEMA).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return numbered
+    # The intervals are written to the folder that they are looked up in.
+    return numbered.join(stored(done.select("interval").distinct(), "stored-intervals"), "interval", "left_anti")
+
+
+def start_bounded_consumer(records: DataFrame, folder: str, interval: int = PROGRESS_INTERVAL,
                            available_now: bool = True) -> StreamingQuery:
-    """Consume records in bounded micro-batches: each batch writes the records it
-    consumed under its batch id (one write, no shuffle), then its progress is
-    saved in the checkpoint."""
+    """Consume records in intervals of at most ``interval``, each stored with its progress.
+
+    After a failure no stored interval is consumed again, only what the tasks then running had
+    read of theirs. Intervals are numbered from 0 over all micro-batches.
+    """
     def consume(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*RECORD_COLUMNS), f"{folder}/consumed", batch_id)
+        spark = batch.sparkSession
+        first = 0 if batch_id == 0 else spark.read.schema(INTERVALS_SCHEMA).parquet(
+            batch_path(f"{folder}/intervals", batch_id - 1)).first()[0]
+        counted = ordered_scan(batch.select(*RECORD_COLUMNS), [], RECORD_ID, {"n": ("count", None)})
+        intervals = -(-counted.count() // interval)
+        numbered = counted.withColumn("interval", F.floor((F.col("n") - 1) / interval) + first)
+        path = batch_path(f"{folder}/consumed", batch_id)
+        # Version 2 of the committer puts each task's file in place when the task ends, not the job.
+        _not_stored(numbered, path).select(*CONSUMED_SCHEMA.names).repartitionById(
+            max(1, intervals), (F.col("interval") - first).cast("int")).write.mode("append").option(
+            "mapreduce.fileoutputcommitter.algorithm.version", 2).parquet(path)
+        write_batch(spark.createDataFrame([(first + intervals,)], INTERVALS_SCHEMA),
+                    f"{folder}/intervals", batch_id)
 
     writer = records.writeStream.foreachBatch(consume).option(
         "checkpointLocation", f"{folder}/checkpoint")
     return _trigger(writer, available_now).start()
 
 
+def _consumed(spark: SparkSession, folder: str) -> DataFrame:
+    return read_batches(spark, f"{folder}/consumed", CONSUMED_SCHEMA).withColumn(
+        "batch_id", F.col("interval")).drop("interval")
+
+
 def read_consumed(spark: SparkSession, folder: str) -> DataFrame:
-    """Every consumed record with the batch that consumed it (copies of a record
-    delivered in one batch appear once)."""
-    return read_batches(spark, f"{folder}/consumed", RECORD_SCHEMA).dropDuplicates(
-        [*RECORD_ID, "batch_id"])
+    """Every consumed record with ``batch_id``, the interval that consumed it (copies of a
+    record in one interval appear once)."""
+    return _consumed(spark, folder).dropDuplicates([*RECORD_ID, "batch_id"])
 
 
 def read_progress(spark: SparkSession, folder: str) -> DataFrame:
-    """Progress saved after each batch: batch_id, topic, partition, next offset to
-    read and the number of distinct records the batch consumed from the partition."""
-    return (read_batches(spark, f"{folder}/consumed", RECORD_SCHEMA)
+    """Progress saved with each interval: batch_id (the interval), topic, partition, next offset
+    to read and the number of distinct records the interval consumed from the partition."""
+    return (_consumed(spark, folder)
             .groupBy("batch_id", "topic", "partition")
             .agg((F.max("offset") + F.lit(1)).alias("next_offset"),
                  F.count_distinct("offset").alias("records")))

@@ -1,6 +1,7 @@
 """Records that a log delivers again in later micro-batches (made up for the test)."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
@@ -93,3 +94,30 @@ def test_only_a_missing_folder_means_that_no_batch_was_written(spark, tmp_path):
     (tmp_path / "broken" / "batch_id=3" / "part-0.parquet").write_bytes(b"not a parquet file")
     with pytest.raises(Exception):
         last_batch_id(spark, str(tmp_path / "broken"))
+
+
+def test_a_restarted_consumer_goes_on_after_the_stored_intervals(spark, tmp_path):
+    job = tmp_path / "job"
+    spark.range(0, 95).selectExpr("'t' topic", "cast(id % 2 as int) partition", "id offset", "cast(null as binary) key",
+                                  "cast(null as binary) value", "timestamp_seconds(0) ts") \
+        .write.parquet(str(tmp_path / "in"))
+
+    def consume():
+        run_available(archive.start_bounded_consumer(
+            read_records_stream(spark, str(tmp_path / "in"), files_per_batch=100), str(job), interval=10))
+        return {f.name: f.stat().st_mtime_ns for f in (job / "consumed" / "batch_id=0").glob("part-*.parquet")}
+
+    before = consume()
+    assert len(before) >= 10 and len(list((job / "checkpoint" / "commits").glob("[0-9]*"))) == 1
+    # As if the consumer had failed with two of its intervals not stored.
+    lost = sorted(before)[3:5]
+    for file in [*((job / "consumed" / "batch_id=0") / name for name in lost),
+                 *(job / "checkpoint" / "commits").glob("*0*")]:
+        file.unlink()
+    after = consume()
+    assert {name: at for name, at in after.items() if name in before} == {
+        name: at for name, at in before.items() if name not in lost}
+    rows = archive.read_consumed(spark, str(job)).collect()
+    assert sorted(r["offset"] for r in rows) == list(range(95))
+    sizes = Counter(r["batch_id"] for r in rows)
+    assert sorted(sizes) == list(range(10)) and max(sizes.values()) == 10
