@@ -1,8 +1,9 @@
 """Encode whole texts with a public tokenizer, remembering the pieces already seen.
 
-Both supported tokenizer kinds never join text across the end of a word, so a text
-is cut there and each distinct piece is encoded once per worker. The ids are the
-same as those of encoding the text as a whole.
+Both supported tokenizer kinds never join text across the end of a word or of a run of
+letters, so a text is cut there and each distinct piece is encoded once per worker. A piece
+of letters alone is a single word to them and goes straight to their vocabulary. The ids
+are the same as those of encoding the text as a whole.
 """
 
 from __future__ import annotations
@@ -20,9 +21,13 @@ from tokenizers import Tokenizer
 
 # Unicode white space, which the tokenizers' patterns split at.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-_PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-# Pieces remembered per worker (about 50 MB); beyond it the memory starts afresh.
-REMEMBERED_PIECES = 250_000
+# Letters that lower-case to one letter and never join with an ASCII character after them.
+_LETTERS = "A-Za-z\\xc0-\\xd6\\xd8-\\xf6\\xf8-\\xff"
+_PIECES = re.compile(f" ?+[{_LETTERS}]++(?![^\\x00-\\x7f])|\\n(?![{_SPACE}])"
+                     f"|[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
+_WORD = re.compile(f" ?[{_LETTERS}]+")
+# Pieces remembered per worker (about 70 MB); beyond it the memory starts afresh.
+REMEMBERED_PIECES = 400_000
 # Longer pieces are rare and take much room, so they are encoded each time.
 REMEMBERED_LENGTH = 64
 
@@ -42,44 +47,43 @@ def text_encoder(tokenizer_json: str) -> TextEncoder:
     return TextEncoder(tokenizer_json)
 
 
-class TextEncoder:
-    """Turns texts into token ids, from the content of a tokenizer file."""
+class TextEncoder(dict):
+    """Turns texts into token ids, from the content of a tokenizer file.
+
+    As a dictionary it holds the ids of the pieces seen so far.
+    """
 
     def __init__(self, tokenizer_json: str):
+        super().__init__()
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.size = self._tokenizer.get_vocab_size(with_added_tokens=True)
-        self._known: dict[str, bytes] = {}
-
-    def _encode(self, pieces: list[str]) -> dict[str, bytes]:
-        """The ids of each piece; those that begin with a space go through in one call."""
-        spaced = [p for p in pieces if p[0] == " " and not p.isspace()]
-        others = [p for p in pieces if p[0] != " " or p.isspace()]
-        found = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        ids = {p: array("I", e.ids).tobytes() for p, e in zip(others, found, strict=True)}
-        if spaced:
-            whole = self._tokenizer.encode("".join(spaced), add_special_tokens=False)
-            ends = np.cumsum([len(p) for p in spaced])
-            begins = np.array([begin for begin, _ in whole.offsets])
-            cuts = np.searchsorted(begins, ends).tolist()
-            all_ids = array("I", whole.ids)
-            ids.update((p, all_ids[a:b].tobytes())
-                       for p, a, b in zip(spaced, [0, *cuts], cuts, strict=False))
+        self._tokenize = self._tokenizer.model.tokenize
+        # How a letter and the space before a word look in the vocabulary.
+        self._written = {ord(c): self._vocabulary_text(c) for c in map(chr, range(256))
+                         if _WORD.fullmatch(c)}
+        self._written[ord(" ")] = self._vocabulary_text(" a").removesuffix("a")
+
+    def _vocabulary_text(self, word: str) -> str:
+        if self._tokenizer.normalizer is not None:
+            word = self._tokenizer.normalizer.normalize_str(word)
+        return "".join(part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(word))
+
+    def __missing__(self, piece: str) -> bytes:
+        if _WORD.fullmatch(piece):
+            found = [token.id for token in self._tokenize(piece.translate(self._written))]
+        else:
+            found = self._tokenizer.encode(piece, add_special_tokens=False).ids
+        ids = array("I", found).tobytes()
+        if len(piece) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_PIECES:
+                self.clear()
+            self[piece] = ids
         return ids
 
     def ids(self, text: str | None, end: int) -> np.ndarray:
         """The text's ids (none for a null text) followed by the ``end`` id."""
-        pieces = _PIECES.findall(text or "")
-        parts = list(map(self._known.get, pieces))
-        if None in parts:
-            new = list({p for p, part in zip(pieces, parts, strict=True) if part is None})
-            fresh = self._encode(new)
-            parts = [fresh[p] if part is None else part
-                     for p, part in zip(pieces, parts, strict=True)]
-            if len(self._known) > REMEMBERED_PIECES:
-                self._known.clear()
-            self._known.update((p, ids) for p, ids in fresh.items()
-                               if len(p) <= REMEMBERED_LENGTH)
+        parts = list(map(self.__getitem__, _PIECES.findall(text or "")))
         parts.append(end.to_bytes(4, sys.byteorder))
         return np.frombuffer(b"".join(parts), np.uint32)

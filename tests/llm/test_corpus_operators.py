@@ -85,6 +85,27 @@ def test_encoding_piece_by_piece_equals_encoding_whole_texts(file):
         assert encoder.ids(text, 7).tolist() == [*expected, 7]
 
 
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_of_letters_alone_skip_the_text_rules(file, monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], file), encoding="utf-8") as f:
+        content = f.read()
+    whole, encoder = Tokenizer.from_str(content), TextEncoder(content)
+    monkeypatch.setattr(encoder, "_tokenizer", None)
+    for text in ("Seen rarely", "zu Übergrößen DÉJÀ vu", " Abcxyz" * 3):
+        assert encoder.ids(text, 7).tolist() == [*whole.encode(text, add_special_tokens=False).ids, 7]
+
+
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_any_mix_of_letters_signs_and_blanks_is_encoded_as_a_whole_text(file):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], file), encoding="utf-8") as f:
+        content = f.read()
+    whole, encoder, rand = Tokenizer.from_str(content), TextEncoder(content), random.Random(3)
+    parts = [*"abAB  \n\n\t'.,-12 éÉßÿ×\u0301İſK’中Σς\x85\xa0", "don't", "'re", "<|endoftext|>", "ﬁ", "\r\n"]
+    for _ in range(3000):
+        text = "".join(rand.choices(parts, k=rand.randint(0, 25)))
+        assert encoder.ids(text, 7).tolist() == [*whole.encode(text, add_special_tokens=False).ids, 7], text
+
+
 @pytest.mark.parametrize("vocabulary", [2, 300, 50_257, 2**20])
 def test_packed_files_give_back_every_document(vocabulary):
     rand = np.random.default_rng(vocabulary)
