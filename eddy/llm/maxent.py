@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eddy.llm.splits import uniform
+from eddy.llm.tokenfiles import located
 from eddy.llm.words import mix, word_hashes
-from eddy.session import stored
+from eddy.session import new_run_dir, stored
 
 CLASSES = 64
 GROUPS = 16  # of the words of a class
@@ -204,35 +205,55 @@ def count_words(texts: DataFrame) -> DataFrame:
         .groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n"))
 
 
+def save_weights(levels: list[Level], path: str) -> None:
+    """Write the weights of all levels to one file, row after row."""
+    store, inside = located(path)
+    store.create_dir(inside.rpartition("/")[0], recursive=True)
+    with store.open_output_stream(inside) as out:
+        for level in levels:
+            for first in range(0, len(level.weights), RANGE_ROWS):
+                out.write(level.weights[first:first + RANGE_ROWS].tobytes())
+
+
+def load_weights(path: str | None, rows: int, frequencies: list[np.ndarray]) -> list[Level]:
+    """Levels with weights of their own, as saved in ``path``; without a path all are 0."""
+    levels = [Level(np.zeros((rows, known.shape[1]), np.float32), known) for known in frequencies]
+    if path is not None:
+        store, inside = located(path)
+        with store.open_input_stream(inside) as file:
+            for level in levels:
+                for first in range(0, rows, RANGE_ROWS):
+                    part = level.weights[first:first + RANGE_ROWS]
+                    part[:] = np.frombuffer(file.read(part.nbytes), np.float32).reshape(part.shape)
+    return levels
+
+
 def train(texts: DataFrame, classes: np.ndarray, frequencies: list[np.ndarray], rows: int) -> list[Level]:
     """Learn the weights of ``rows`` features for every level from all ``texts``, pass by pass.
 
     All weights start at 0, where each choice has its corpus frequency (natural logs in
     ``frequencies``, by level).
 
-    In a pass every task starts from the shared weights and takes gradient steps over its
-    share; rows are then averaged by how often each task saw them, range by range in
+    In a pass every task reads the weights so far from a file, so that it holds them once,
+    and takes gradient steps over its share; rows are then averaged by how often each task saw them, range by range in
     several tasks. There are no more training tasks than processors, so what is sent
     grows with the rows alone.
     """
     spark = texts.sparkSession
-    levels = [Level(np.zeros((rows, known.shape[1]), np.float32), known.astype(np.float32))
-              for known in frequencies]
+    frequencies = [known.astype(np.float32) for known in frequencies]
+    levels, saved = load_weights(None, rows, frequencies), None
     schema = "level int, first long, places binary, seen binary, weights binary"
     sent = pa.schema([("level", pa.int32()), ("first", pa.int64()),
                       *((name, pa.binary()) for name in ("places", "seen", "weights"))])
     begin = 0.0
     for share in PASSES:
-        shared = spark.sparkContext.broadcast((levels, classes))
-
-        def descend(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            known, by_ending = shared.value
-            own = [Level(level.weights.copy(), level.frequencies) for level in known]
+        def descend(batches: Iterator[pa.RecordBatch], saved=saved) -> Iterator[pa.RecordBatch]:
+            own = load_weights(saved, rows, frequencies)
             squares = [np.zeros(rows, np.float32) for _ in own]
             seen = [np.zeros(rows) for _ in own]
             for batch in batches:
                 for group in token_groups(batch.column(0)):
-                    for number, choice in enumerate(choices(group, by_ending, rows)):
+                    for number, choice in enumerate(choices(group, classes, rows)):
                         for part in steps(choice):
                             learn(own[number], squares[number], seen[number], part)
             for number, level in enumerate(own):
@@ -262,13 +283,14 @@ def train(texts: DataFrame, classes: np.ndarray, frequencies: list[np.ndarray],
         part = texts.where((place >= begin) & (place < begin + share)).select("text")
         learnt = part.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(descend, schema)
         means = stored(learnt.groupBy("level", "first").applyInArrow(average, schema), "class-weights")
-        levels = [Level(level.weights.copy(), level.frequencies) for level in levels]
         for row in means.select("level", "first", "places", "weights").toLocalIterator():
             places = np.frombuffer(row["places"], np.int64)
             levels[row["level"]].weights[row["first"] + places] = np.frombuffer(
                 row["weights"], np.float32).reshape(len(places), -1)
-        shared.unpersist()
         begin += share
+        if begin < 1:
+            saved = f"{new_run_dir(spark, 'shared-weights')}/weights.bin"
+            save_weights(levels, saved)
     return levels
 
 

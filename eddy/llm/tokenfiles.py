@@ -20,7 +20,8 @@ from eddy.session import new_run_dir, stored
 FILE_IDS = 1 << 25
 
 
-def _located(path: str) -> tuple[fs.FileSystem, str]:
+def located(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a location that all executors reach, and the path inside it."""
     return fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:")
                                   else f"file://{path}")
 
@@ -46,7 +47,7 @@ def write_token_files(docs: DataFrame, tokenizer: Broadcast, end_id: int,
 
         def close(writer: Writer, doc_ids: list) -> pa.RecordBatch:
             path = f"{folder}/tokens-{uuid.uuid4().hex}.bin"
-            store, inside = _located(path)
+            store, inside = located(path)
             store.create_dir(inside.rpartition("/")[0], recursive=True)
             with store.open_output_stream(inside) as out:
                 ids = writer.write(out)
@@ -91,7 +92,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, first, doc_ids in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                store, inside = _located(path)
+                store, inside = located(path)
                 with store.open_input_file(inside) as file:
                     tokens = Reader(file)
                     sums = [zlib.crc32(tokens.ids(i).astype("<u4")) for i in range(len(doc_ids))]

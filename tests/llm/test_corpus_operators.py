@@ -339,6 +339,17 @@ def test_language_model_tells_words_of_a_class_apart(spark):
     assert found > 0.9  # log10(30) = 1.48 is to be learnt; words of one group stay alike
 
 
+def test_tasks_read_the_weights_of_earlier_passes_from_a_file(tmp_path):
+    frequencies = [np.zeros((1, 5), np.float32), np.zeros((5, 3), np.float32)]
+    levels = maxent.load_weights(None, 2500, frequencies)
+    assert not any(level.weights.any() for level in levels)
+    for level in levels:
+        level.weights[:] = np.random.default_rng(1).random(level.weights.shape)
+    maxent.save_weights(levels, f"{tmp_path}/new/weights.bin")
+    again = maxent.load_weights(f"{tmp_path}/new/weights.bin", 2500, frequencies)
+    assert all((a.weights == b.weights).all() for a, b in zip(levels, again, strict=True))
+
+
 def test_sums_of_runs_match_plain_sums():
     rand = np.random.default_rng(8)
     lengths = np.array([1, 8, 9, 1, 30, 2, 7, 500])
