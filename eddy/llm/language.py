@@ -23,7 +23,7 @@ TRAINING_ROWS = 20_000
 WORDS_PER_LANGUAGE = 50_000
 LONGEST_GRAM = 4
 # Unseen words whose scores a task remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 
 # Letters alone, as in the counting of words: signs such as ½ or ① are none.
 _WORD = regex.compile(r"\p{L}+")
@@ -35,7 +35,8 @@ class LanguageModel(NamedTuple):
     languages: list[str]
     words: list[str]
     scores: np.ndarray  # one row per word
-    grams: list[dict[str, tuple[float, ...]]]  # of length 1, 2, ...
+    grams: list[dict[str, int]]  # of length 1, 2, ...: their rows in ``gram_scores``
+    gram_scores: np.ndarray
 
 
 def letter_runs(word: str, length: int) -> list[str]:
@@ -72,15 +73,17 @@ def fit_language(texts: DataFrame, max_rows: int = TRAINING_ROWS,
     sizes = np.array([float(totals[lang]) for lang in languages])
     table = np.array(list(counts.values())).reshape(len(counts), len(languages))
     known = np.log((table + 0.5) / (sizes + 0.5 * len(counts)))
-    runs = []
+    runs, run_scores = [], []
     for seen in grams:
         table: dict[str, np.ndarray] = {}
         for (gram, i), count in seen.items():
             table.setdefault(gram, np.zeros(len(languages)))[i] = count
         total = sum(table.values(), np.zeros(len(languages)))
-        runs.append({g: tuple(np.log((c + 0.5) / (total + 0.5 * len(table)))) for g, c in table.items()
-                     if c.sum() >= 2})
-    return LanguageModel(languages, list(counts), known, runs)
+        common = [g for g, c in table.items() if c.sum() >= 2]
+        runs.append({g: row for row, g in enumerate(common, len(run_scores))})
+        run_scores += [np.log((table[g] + 0.5) / (total + 0.5 * len(table))) for g in common]
+    return LanguageModel(languages, list(counts), known, runs,
+                         np.array(run_scores).reshape(len(run_scores), len(languages)))
 
 
 class _WordRows(dict):
@@ -100,7 +103,8 @@ class _WordRows(dict):
             table = self._model.grams[length - 1]
             found = [table[g] for g in letter_runs(word, length) if g in table]
             if found:  # plain sums, since numpy is slow on so few numbers
-                self.scores[row] = [sum(scores) / len(found) for scores in zip(*found, strict=True)]
+                scores = self._model.gram_scores[found].T.tolist()
+                self.scores[row] = [sum(of_language) / len(found) for of_language in scores]
                 break
         return row
 

@@ -205,6 +205,13 @@ def test_language_of_seen_and_unseen_words(spark, docs, empty):
     assert docs.select(nothing("text")["lang_pred"].alias("l")).distinct().collect()[0]["l"] == "und"
 
 
+def test_letter_runs_share_one_table_of_scores(docs):
+    model = language.fit_language(docs)
+    rows = [row for runs in model.grams for row in runs.values()]
+    assert sorted(rows) == list(range(len(rows)))
+    assert model.gram_scores.shape == (len(rows), len(model.languages))
+
+
 def test_language_model_knows_rare_words(spark):
     words = ["".join(c) for c in itertools.islice(itertools.product("abcdefgh", repeat=5), 30_000)]
     texts = spark.createDataFrame([(" ".join(words[i::100]), "aa") for i in range(100)], "text string, lang string")
